@@ -21,7 +21,8 @@ from hubpulse.functions.event_fields import bot_flag, payload_fields
 from hubpulse.operators.calendar import calendar
 from hubpulse.operators.keyed import insert_unseen
 from hubpulse.plans import audits, insights, model, refine, history
-from hubpulse.session import use_utc
+from hubpulse import pipeline
+from hubpulse.session import new_work_dir, use_utc
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table
 
@@ -154,6 +155,15 @@ def dim_repo_history(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "repo_snapshots"))
 
 
+def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the gold tables from the stored silver into a fresh lakehouse
+    folder and return their row counts."""
+    silver = _silver(spark, folder)
+    layout = pipeline.LakeLayout(new_work_dir(spark, "gold-build"))
+    return pipeline.build_gold(spark, silver, layout, CALENDAR_START, CALENDAR_END,
+                               dt.date(2026, 5, 1), dt.date(2026, 7, 13))
+
+
 # --- reports ------------------------------------------------------------------
 
 def weekly_star_momentum(spark: SparkSession, folder: str) -> DataFrame:

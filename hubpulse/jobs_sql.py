@@ -460,6 +460,20 @@ CLUSTER_BY_REPO_SQL = "SELECT * FROM repo_daily_prior"
 TABLE_SCHEMA_ENFORCEMENT_SQL = f"SELECT {_SILVER_COLS} FROM refined_events"
 
 
+# A restarted refine ends with the same silver as an uninterrupted one.
+SILVER_RESTART_SQL = SILVER_REFINE_SQL
+
+ARCHIVE_RANGE_SCAN_SQL = """
+WITH names AS (
+  SELECT strftime(d, '%Y-%m-%d') || '-' || CAST(h AS VARCHAR) || '.json.gz' AS file_name
+  FROM range(DATE '2026-07-07', DATE '2026-07-09', INTERVAL 1 DAY) t(d), range(0, 24) u(h)
+)
+SELECT r.id, r.type, r.created_at, r.payload,
+       regexp_replace(r._ingest_file, '^file:/data/landing/', '') AS source_file
+FROM raw_events r JOIN names n ON suffix(r._ingest_file, '/' || n.file_name)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
     out = {}

@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from hubpulse.functions.event_fields import month_start, week_start
+from hubpulse.functions.event_fields import month_start, payload_fields, week_start
+from hubpulse.operators.keyed import latest_value
 from hubpulse.operators.concentration import smallest_majority
 from hubpulse.operators.period_change import change_over_previous_period
 from hubpulse.operators.sketches import distinct_sketch, sketch_estimate
@@ -20,29 +21,30 @@ from hubpulse.plans import model
 TOP_K = 20
 
 
-def _repo_weeks(events: DataFrame, event_type: str, value: str) -> DataFrame:
-    """Per repository and Monday week with any event: the count of one type."""
-    return (
-        events.where(F.col("repo_id").isNotNull())
-        .withColumn("week_start", week_start(F.col("event_date")))
-        .groupBy("repo_id", "week_start")
-        .agg(F.sum(F.when(F.col("event_type") == event_type, 1).otherwise(0)).cast("long").alias(value))
-    )
-
-
 def weekly_momentum(events: DataFrame, event_type: str, measure: str, top: int = TOP_K) -> DataFrame:
     """Repository-weeks ranked by the gain of one event type's count over the
     repository's previous week that has any event.
 
+    One scan of events: each (repository, Monday week) group carries its count
+    and the name on its latest row; a window over the repository's weeks (a
+    handful of rows even for the busiest repository) then gives the previous
+    week's count and the repository's current name, so no join is needed.
+
     Output columns: repo_id, repo_name, week_start, <measure>_wk,
     <measure>_prev_wk, <measure>_delta.
     """
     wk, prev, delta = f"{measure}_wk", f"{measure}_prev_wk", f"{measure}_delta"
-    weeks = change_over_previous_period(_repo_weeks(events, event_type, wk),
-                                        "repo_id", "week_start", wk, prev, delta)
+    weeks = (
+        events.where(F.col("repo_id").isNotNull())
+        .withColumn("week_start", week_start(F.col("event_date")))
+        .groupBy("repo_id", "week_start")
+        .agg(F.sum(F.when(F.col("event_type") == event_type, 1).otherwise(0)).cast("long").alias(wk),
+             *model.latest_name_columns())
+    )
+    weeks = change_over_previous_period(weeks, "repo_id", "week_start", wk, prev, delta)
     return (
-        weeks.where(F.col(wk) > 0)
-        .join(model.current_repo_names(events), "repo_id")
+        model.with_current_name(weeks)
+        .where((F.col(wk) > 0) & F.col("repo_name").isNotNull())
         .orderBy(F.col(delta).desc(), "repo_id", "week_start")
         .limit(top)
         .select("repo_id", "repo_name", "week_start", wk, prev, delta)
@@ -169,9 +171,24 @@ def bus_factor(events: DataFrame, actors: DataFrame) -> DataFrame:
 
 
 def topic_trends(events: DataFrame) -> DataFrame:
-    """Daily events and active repositories per current repository topic."""
+    """Daily events and active repositories per current repository topic.
+
+    Events are reduced to one row per repository-day carrying that day's
+    latest topic list; a window over the repository's days picks its current
+    list, which then labels every day.  One scan, no join with events.
+    """
+    topics = F.when(F.col("event_type") == model.PULL_REQUEST, payload_fields(F.col("payload"))["topics"])
+    order = F.when(topics.isNotNull(), model.latest_order())
+    per_day = (
+        events.where(F.col("repo_id").isNotNull())
+        .groupBy("repo_id", "event_date")
+        .agg(F.count("*").alias("events"), latest_value(topics, order).alias("_topics"),
+             F.max(order).alias("_topics_at"))
+    )
+    repo = Window.partitionBy("repo_id")
+    current = F.max_by("_topics", "_topics_at").over(repo)
     return (
-        model.repo_day_counts(events).join(model.repo_topics(events), "repo_id")
+        per_day.withColumn("topics", F.array_distinct(F.filter(current, lambda x: x.isNotNull())))
         .select("event_date", "repo_id", "events", F.explode("topics").alias("topic"))
         .groupBy("event_date", "topic")
         .agg(F.count("*").alias("active_repos"), F.sum("events").cast("long").alias("events"))

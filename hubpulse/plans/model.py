@@ -75,6 +75,20 @@ def repo_latest_state(events: DataFrame) -> DataFrame:
     )
 
 
+def latest_name_columns() -> list[F.Column]:
+    """Aggregates that carry a group's latest repository name and its order,
+    so a later window over the repository can pick the current name."""
+    return [latest_value(F.col("repo_name"), latest_order()).alias("_name"),
+            F.max(latest_order()).alias("_name_at")]
+
+
+def with_current_name(grouped: DataFrame) -> DataFrame:
+    """Add ``repo_name``, the repository's current name, to rows grouped by
+    repository and period that carry :func:`latest_name_columns`."""
+    repo = Window.partitionBy("repo_id")
+    return grouped.withColumn("repo_name", F.max_by("_name", "_name_at").over(repo))
+
+
 def current_repo_names(events: DataFrame) -> DataFrame:
     """repo_id and its current name; repositories whose latest name is NULL
     have no current version and are left out."""
@@ -138,35 +152,36 @@ def fact_repo_daily_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def repo_day_counts(events: DataFrame) -> DataFrame:
-    """Events per repository and day: the small input of label-based facts."""
-    return (
-        events.where(F.col("repo_id").isNotNull())
-        .groupBy("repo_id", "event_date").agg(F.count("*").alias("events"))
-    )
-
-
 def fact_language_trends(events: DataFrame) -> DataFrame:
     """Active repositories, events and share of the day per language.
 
-    A repository's current language labels all its events.  Events are
-    first reduced to one row per repository-day, so the join with the
-    per-repository labels moves pre-aggregated rows and a hot repository is
-    one row per day.  The join is planned by Spark (adaptive execution
-    broadcasts the label side when its measured size allows).
+    A repository's current language (and name) labels all its events.  One
+    scan: events are reduced to one row per repository-day carrying that
+    day's event count, latest name and latest known language; a window over
+    the repository's days (one row per active day, however hot the
+    repository) picks the current ones.  Repositories without a language or
+    a current name drop out of numerator and denominator alike.
     """
-    labels = (
-        repo_latest_state(events)
+    lang = pr_language(F.col("event_type"), F.col("payload"))
+    lang_order = F.when(lang.isNotNull(), latest_order())
+    per_day = (
+        events.where(F.col("repo_id").isNotNull())
+        .groupBy("repo_id", "event_date")
+        .agg(F.count("*").alias("events"), *latest_name_columns(),
+             latest_value(lang, lang_order).alias("_lang"), F.max(lang_order).alias("_lang_at"))
+    )
+    repo = Window.partitionBy("repo_id")
+    labeled = (
+        with_current_name(per_day)
+        .withColumn("language", F.max_by("_lang", "_lang_at").over(repo))
         .where(F.col("language").isNotNull() & F.col("repo_name").isNotNull())
-        .select("repo_id", "language")
     )
-    per_day = (
-        repo_day_counts(events).join(labels, "repo_id")
-        .groupBy("event_date", "language")
+    per_lang = (
+        labeled.groupBy("event_date", "language")
         .agg(F.count("*").alias("active_repos"), F.sum("events").cast("long").alias("events"))
     )
     day = Window.partitionBy("event_date")
-    return per_day.select(
+    return per_lang.select(
         "event_date", date_key(F.col("event_date")).alias("date_key"), "language",
         "active_repos", "events",
         (F.col("events") / F.sum("events").over(day)).cast("double").alias("share_of_events"),

@@ -27,8 +27,8 @@ from hubpulse.schemas import (
 )
 from hubpulse.session import use_utc
 from hubpulse.sinks.tables import (
-    check_not_null, read_stored, replace_date_range, replace_partitions, rewrite_via_staging,
-    table_exists,
+    check_not_null, read_stored, replace_date_range, replace_partitions, replace_table,
+    rewrite_via_staging, table_exists,
 )
 from hubpulse.streaming.bronze import ingest_archives
 from hubpulse.streaming.silver import refine_stream
@@ -77,12 +77,12 @@ def build_gold(spark: SparkSession, silver: DataFrame, layout: LakeLayout,
     every repository in silver is.
     """
     use_utc(spark)
-    rewrite_via_staging(spark, calendar(spark, calendar_start, calendar_end),
-                        layout.gold("dim_date"), calendar(spark, calendar_start, calendar_end).schema)
+    days = calendar(spark, calendar_start, calendar_end)
+    replace_table(spark, days, layout.gold("dim_date"), days.schema)
     actors = model.dim_actor(silver)
-    rewrite_via_staging(spark, actors, layout.gold("dim_actor"), actors.schema)
+    replace_table(spark, actors, layout.gold("dim_actor"), actors.schema)
     types = model.dim_event_type(silver)
-    rewrite_via_staging(spark, types, layout.gold("dim_event_type"), types.schema)
+    replace_table(spark, types, layout.gold("dim_event_type"), types.schema)
 
     state = snapshot if snapshot is not None else model.repo_latest_state(silver)
     merge_repo_snapshot(spark, layout.gold("dim_repo"), state)
@@ -135,13 +135,12 @@ def refresh_touched_days(spark: SparkSession, silver: DataFrame, inserted: DataF
     """Bring stored daily repository facts up to date for the days a silver
     batch inserted rows on (late arrivals included).
 
-    Only the touched days' partitions are rebuilt: silver is read for those
-    days only (the day list is small and bounded by the calendar, so it is
-    broadcast into the filter), and a repository-day that no longer has rows
-    disappears.
+    Only the touched days' partitions are rebuilt: the day list is bounded
+    by the calendar, so it is collected and becomes a partition filter on
+    silver; a repository-day that no longer has rows disappears.
     """
-    touched = inserted.select("event_date").distinct()
-    days_silver = silver.join(F.broadcast(touched), "event_date", "left_semi")
+    touched = [r[0] for r in inserted.select("event_date").distinct().collect()]
+    days_silver = silver.where(F.col("event_date").isin(touched))
     replace_partitions(spark, model.fact_repo_daily_metrics(days_silver), fact_path, FACT_REPO_DAILY,
                        "event_date", touched)
 

@@ -6,6 +6,7 @@ import datetime as dt
 from functools import reduce
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,13 @@ class SchemaMismatch(ValueError):
     """Input rows do not fit the target table."""
 
 
+class RowsOutsideRange(ValueError):
+    """Input rows fall on partitions the write is not allowed to replace."""
+
+
+_OUTSIDE = "rows outside the partitions to replace"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -71,6 +79,28 @@ def check_not_null(df: DataFrame, keys: Sequence[str]) -> None:
         raise SchemaMismatch(f"NULL in key columns {list(keys)}")
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+    """Lay rows out for a partitioned write.
+
+    The REBALANCE hint shuffles rows by the partition columns so each write
+    task holds few partition values (few files per task instead of one file
+    per partition per task); adaptive execution splits a very large
+    partition value across several tasks and merges small ones.  Rows are
+    sorted within tasks, so each file covers a narrow range of ``sort_by``.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    keys = [*partition_by, *sort_by]
+    return out.sortWithinPartitions(*keys) if keys else out
+
+
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str,
+                      dynamic: bool = False, sort_by: Sequence[str] = ()) -> None:
+    writer = clustered(rows, partition_by, sort_by).write.mode(mode)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def append_enforced(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                     partition_by: Sequence[str] = (), keys: Sequence[str] = ()) -> None:
     """Create the table if absent, then append ``df`` aligned by column name.
@@ -80,46 +110,77 @@ def append_enforced(spark: SparkSession, df: DataFrame, path: str, schema: T.Str
     rows = conform(df, schema)
     check_not_null(rows, keys)
     create_table(spark, path, schema, partition_by)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    write_partitioned(rows, path, partition_by, "append")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
+                  partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole table with ``df``, which must not read the table itself
+    (use :func:`rewrite_via_staging` for that)."""
+    write_partitioned(conform(df, schema), path, partition_by, "overwrite")
 
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a table's partition column, from the folder listing alone."""
+    if not table_exists(spark, path):
+        return []
+    fs, p = _fs_path(spark, path)
+    prefix = column + "="
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
-                       date_col: str, days: DataFrame) -> None:
+                       date_col: str, days: Sequence, sort_by: Sequence[str] = ()) -> None:
     """Replace exactly the ``days`` partitions of a date-partitioned table.
 
-    ``days`` (one column, ``date_col``) lists the days to replace; it is
-    bounded by the calendar, not by the data.  Every old row of those days
-    goes, including days that get no new row; other days stay.  New rows on
-    a day outside ``days`` raise before anything is written.
+    ``days`` lists the days to replace; it is bounded by the calendar, not by
+    the data.  Every old row of those days goes, including days that get no
+    new row; other days stay.  A new row on a day outside ``days`` fails the
+    write, and nothing is written.
+
+    The write is a dynamic partition overwrite: Spark stages the files and
+    swaps each written partition at commit, so a failed write leaves the old
+    partitions in place.  Stored days come from the folder listing; the new
+    rows' days are computed (on the rows, materialised once) only when some
+    stored day of the range might be left without new rows.
     """
-    rows = conform(df, schema)
-    days = days.select(date_col).distinct()
-    stray = rows.select(date_col).distinct().join(F.broadcast(days), date_col, "left_anti")
-    if stray.limit(1).count():
-        raise ValueError(f"input holds {date_col} values outside the days to replace")
-    create_table(spark, path, schema, [date_col])
-    stored_days = read_stored(spark, path, schema).select(date_col).distinct()
-    new_days = rows.select(date_col).distinct()
-    emptied = [r[0] for r in stored_days.join(F.broadcast(days), date_col)
-               .join(new_days, date_col, "left_anti").collect()]
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    wanted = sorted({_day(d) for d in days})
+    col = F.col(date_col)
+    guard = F.when(col.isin(wanted), col).otherwise(
+        F.raise_error(F.concat(F.lit(f"{_OUTSIDE}: {date_col}="), col.cast("string"))))
+    rows = conform(df, schema).withColumn(date_col, guard)
+    stored = {_day(v) for v in stored_partitions(spark, path, date_col)} & set(wanted)
+    emptied: list[dt.date] = []
+    if stored:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if stored:
+            new_days = {r[0] for r in rows.select(date_col).distinct().collect()}
+            emptied = sorted(stored - new_days)
+        write_partitioned(rows, path, [date_col], "overwrite", dynamic=True, sort_by=sort_by)
+    except Exception as exc:
+        if _OUTSIDE in str(exc):
+            raise RowsOutsideRange(f"input holds {date_col} values outside the days to replace") from None
+        raise
+    finally:
+        if stored:
+            rows.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != date_col]))
     for day in emptied:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={_day(day).isoformat()}")
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
 
 
 def replace_date_range(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
-                       date_col: str, start, end) -> None:
+                       date_col: str, start, end, sort_by: Sequence[str] = ()) -> None:
     """Replace one inclusive date range of a date-partitioned table."""
     first, last = _day(start), _day(end)
-    n = max((last - first).days + 1, 0)
-    days = spark.range(n).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(date_col))
-    replace_partitions(spark, df, path, schema, date_col, days)
+    days = [first + dt.timedelta(days=i) for i in range(max((last - first).days + 1, 0))]
+    replace_partitions(spark, df, path, schema, date_col, days, sort_by)
 
 
 def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
@@ -135,8 +196,7 @@ def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T
     """
     rows = conform(df, schema)
     if range_by:
-        n = spark.conf.get("spark.sql.shuffle.partitions")
-        rows = rows.repartitionByRange(int(n), *range_by)
+        rows = rows.repartitionByRange(*range_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by)
     staging = new_work_dir(spark, "staging")

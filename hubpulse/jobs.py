@@ -242,12 +242,21 @@ def audit_quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return audits.quarantine_reasons(quarantine_routing(spark, folder))
 
 
+def _reached_silver_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids present in silver after the merge: stored ids plus every id with a
+    valid bronze copy (the merge inserts exactly the valid ids not stored),
+    so no per-id deduplication is needed to know which ids arrived."""
+    valid = refine.tag_quality(refine.flatten(_bronze(spark, folder)), AS_OF) \
+        .where(F.col("dq_reason").isNull()).select("event_id")
+    return _silver(spark, folder).select("event_id").unionByName(valid)
+
+
 def audit_missing_events(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.missing_events(_bronze(spark, folder), _new_silver(spark, folder))
+    return audits.missing_events(_bronze(spark, folder), _reached_silver_ids(spark, folder))
 
 
 def audit_missing_count(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.missing_count(_bronze(spark, folder), _new_silver(spark, folder))
+    return audits.missing_count(_bronze(spark, folder), _reached_silver_ids(spark, folder))
 
 
 def audit_actor_bots(spark: SparkSession, folder: str) -> DataFrame:

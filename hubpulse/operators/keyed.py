@@ -21,14 +21,29 @@ def first_per_key(df: DataFrame, key: str | Sequence[str],
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) == 1).drop(rank)
 
 
-def insert_unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def insert_unseen(batch: DataFrame, stored: DataFrame, key: str,
+                  within: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose ``key`` occurs nowhere in ``stored``.
 
     An insert-only merge: stored rows always win and are never changed.
     Only the key column of the stored table is read.  Keys compare exactly;
     a NULL key never matches.
+
+    ``within`` names a column (typically the stored table's date partition
+    column) that every copy of a key shares.  Stored keys are then looked up
+    only among stored rows whose ``within`` value occurs in the batch: the
+    batch's distinct values (a list of days, bounded by the calendar) become
+    a partition filter, so only those partitions are scanned.  The batch is
+    evaluated once more for that list, so pass a materialised batch.  Use it
+    only when the precondition holds; the default compares against all
+    stored keys.
     """
-    return batch.join(stored.select(key), on=key, how="left_anti")
+    if within is None:
+        keys = stored.select(key)
+    else:
+        values = [r[0] for r in batch.select(within).distinct().collect()]
+        keys = stored.where(F.col(within).isin(values)).select(key)
+    return batch.join(keys, on=key, how="left_anti")
 
 
 def latest_value(value: Column, order: Column) -> Column:

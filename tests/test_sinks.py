@@ -67,3 +67,18 @@ def test_rewrite_via_staging_reads_itself(spark, scratch):
                         sort_by=["d", "k"], range_by=["d", "k"])
     got = sorted(tuple(r) for r in read_stored(spark, path, SCHEMA).collect())
     assert got == sorted((k, d, v) for k, d, v in rows)
+
+
+def test_cluster_rewrite_sorts_each_file(spark, scratch):
+    from pyspark.sql import functions as F
+    from hubpulse.pipeline import cluster_daily_facts
+    from hubpulse.schemas import FACT_REPO_DAILY, REPO_DAILY_MEASURES
+    path = f"{scratch}/facts"
+    rows = [(r, _d(1 + r % 5), 20260601 + r % 5, *([1] * len(REPO_DAILY_MEASURES))) for r in range(400, 0, -1)]
+    append_enforced(spark, spark.createDataFrame(rows, FACT_REPO_DAILY), path, FACT_REPO_DAILY, ["event_date"])
+    cluster_daily_facts(spark, path)
+    got = read_stored(spark, path, FACT_REPO_DAILY).withColumn("f", F.input_file_name())
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == sorted(rows)
+    for f in [r.f for r in got.select("f").distinct().collect()]:
+        ids = [r.repo_id for r in spark.read.parquet(f).collect()]
+        assert ids == sorted(ids)

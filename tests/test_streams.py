@@ -132,3 +132,38 @@ def test_silver_refine_replay_after_stop(spark, scratch):
                                    "c.json.gz", t)])
     refine_stream(spark, bronze, silver, quarantine, f"{scratch}/ckpt", AS_OF)
     assert [r.event_type for r in read_stored(spark, silver, SILVER).collect()] == ["PushEvent"]
+
+
+def test_quarantine_partition_per_batch_and_pruned_merge(spark, scratch):
+    t = dt.datetime(2026, 7, 1, 1, tzinfo=dt.timezone.utc)
+    bronze, silver, quarantine = f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/quarantine"
+    ckpt = f"{scratch}/ckpt"
+    _bronze_table(spark, bronze, [("1", "PushEvent", (5, "dev"), (1, "o/r"), "{}", "2026-06-30T00:00:00Z",
+                                   "a.json.gz", t),
+                                  (None, "PushEvent", (5, "dev"), (1, "o/r"), "{}", "2026-07-01T00:00:00Z",
+                                   "a.json.gz", t)])
+    refine_stream(spark, bronze, silver, quarantine, ckpt, AS_OF, prune_by_event_date=True)
+    _bronze_table(spark, bronze, [("1", "WatchEvent", (5, "dev"), (1, "o/r"), "{}", "2026-06-30T00:00:00Z",
+                                   "b.json.gz", t),
+                                  ("2", "PushEvent", (5, "dev"), None, "{}", "2026-07-01T00:00:00Z",
+                                   "b.json.gz", t)])
+    refine_stream(spark, bronze, silver, quarantine, ckpt, AS_OF, prune_by_event_date=True)
+    assert [r.event_type for r in read_stored(spark, silver, SILVER).collect()] == ["PushEvent"]
+    q = sorted((r._batch_id, r.dq_reason) for r in read_stored(spark, quarantine, QUARANTINE).collect())
+    assert q == [(0, "null_event_id"), (1, "null_repo_id")]
+
+
+def test_pruned_lookup_reads_only_batch_days(spark, scratch):
+    from hubpulse.operators.keyed import insert_unseen
+    from hubpulse.sinks.tables import append_enforced
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("d", T.DateType())])
+    stored = [(str(i), dt.date(2026, 6, 1 + i % 20)) for i in range(200)]
+    append_enforced(spark, spark.createDataFrame(stored, schema), f"{scratch}/s", schema, ["d"])
+    table = read_stored(spark, f"{scratch}/s", schema)
+    batch = spark.createDataFrame([("1", dt.date(2026, 6, 2)), ("999", dt.date(2026, 6, 2))], schema)
+    out = insert_unseen(batch, table, "k", within="d")
+    assert [r.k for r in out.collect()] == ["999"]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in plan and "d#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "IN (2026-06-02)" in plan or "2026-06-02" in plan.split("PartitionFilters: [")[1].split("], ")[0]

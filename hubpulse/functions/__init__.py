@@ -4,3 +4,6 @@ from hubpulse.functions.event_fields import (
     bot_flag, date_key, iso_instant, payload_fields, quality_reason, week_start,
 )
 from hubpulse.functions.nested import nested_field
+
+__all__ = ["bot_flag", "date_key", "iso_instant", "nested_field", "payload_fields", "quality_reason",
+           "week_start"]

@@ -34,6 +34,8 @@ CALENDAR_START, CALENDAR_END = dt.date(2026, 5, 1), dt.date(2026, 12, 31)
 PIVOT_MONTH = dt.date(2026, 6, 1)
 # Fact range rebuilt by a range overwrite, and the silver range scan.
 RANGE_START, RANGE_END = dt.date(2026, 6, 22), dt.date(2026, 6, 28)
+# Day looked up by the calendar audit.
+LOOKUP_DAY = dt.date(2026, 7, 4)
 # Archive hours covered by the landing folder.
 HOURS_FROM, HOURS_TO = "2026-07-01T00:00:00Z", "2026-07-12T23:00:00Z"
 
@@ -267,6 +269,10 @@ def audit_event_types(spark: SparkSession, folder: str) -> DataFrame:
     return audits.event_types(model.dim_event_type(_silver(spark, folder)))
 
 
+def audit_date_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.date_lookup(calendar(spark, CALENDAR_START, CALENDAR_END), LOOKUP_DAY)
+
+
 def audit_scd2_versions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.scd2_versions(dim_repo_history(spark, folder))
 

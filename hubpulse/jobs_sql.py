@@ -230,6 +230,12 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS da
 FROM range(DATE '2026-05-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
 """
 
+AUDIT_DATE_LOOKUP_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date, dayname(d) AS day_name,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT DATE '2026-07-04' AS d)
+"""
+
 DIM_ACTOR_SQL = _with(_SILVER) + \
     "SELECT actor_id, actor_login, is_bot, first_seen_date, last_seen_date FROM actors"
 

@@ -60,6 +60,11 @@ def event_types(types: DataFrame) -> DataFrame:
     return types.orderBy(F.col("event_type").cast("binary"))
 
 
+def date_lookup(calendar: DataFrame, day) -> DataFrame:
+    """The calendar row of one day."""
+    return calendar.where(F.col("date") == F.lit(day)).select("date_key", "date", "day_name", "is_weekend")
+
+
 def scd2_versions(versions: DataFrame) -> DataFrame:
     return versions.agg(F.count("*").alias("total"),
                         _SUM0(F.col("is_current").cast("int")).alias("current_rows"))

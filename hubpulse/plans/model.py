@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from hubpulse.functions.event_fields import date_key, payload_fields, pr_language
+from hubpulse.functions.event_fields import date_key, pr_language
 from hubpulse.operators.keyed import latest_value
 from hubpulse.schemas import FACT_REPO_DAILY_COLUMNS
 
@@ -186,18 +186,3 @@ def fact_language_trends(events: DataFrame) -> DataFrame:
         "active_repos", "events",
         (F.col("events") / F.sum("events").over(day)).cast("double").alias("share_of_events"),
     )
-
-
-def repo_topics(events: DataFrame) -> DataFrame:
-    """repo_id and its current topics (distinct), from its latest pull request
-    whose payload is valid JSON holding a topic list.  An empty list means
-    no topics."""
-    topics = F.when(F.col("event_type") == PULL_REQUEST, payload_fields(F.col("payload"))["topics"])
-    order = F.when(topics.isNotNull(), latest_order())
-    return (
-        events.where(F.col("repo_id").isNotNull())
-        .groupBy("repo_id")
-        .agg(latest_value(topics, order).alias("topics"))
-        .where(F.col("topics").isNotNull())
-        .select("repo_id", F.array_distinct(F.filter("topics", lambda x: x.isNotNull())).alias("topics"))
-    )

@@ -24,7 +24,7 @@ from hubpulse.plans import audits, insights, model, refine, history
 from hubpulse import pipeline
 from hubpulse.session import new_work_dir, use_utc
 from hubpulse.sources import archive
-from hubpulse.sources.tables import read_table
+from hubpulse.sources.tables import read_table, spread
 
 # The refine's clock: records stamped more than a day after it are rejected.
 AS_OF = "2026-07-13T00:00:00Z"
@@ -45,9 +45,14 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "refined_events")
 
 
-def _bronze(spark: SparkSession, folder: str) -> DataFrame:
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records, spread over the cores before their JSON is parsed."""
     use_utc(spark)
-    return refine.complete_deliveries(read_table(spark, folder, "raw_events"))
+    return spread(read_table(spark, folder, "raw_events"))
+
+
+def _bronze(spark: SparkSession, folder: str) -> DataFrame:
+    return refine.complete_deliveries(_raw(spark, folder))
 
 
 def _new_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +63,7 @@ def _new_silver(spark: SparkSession, folder: str) -> DataFrame:
 # --- refine (bronze to silver) ---------------------------------------------
 
 def silver_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return refine.flatten(read_table(spark, folder, "raw_events"))
+    return refine.flatten(_raw(spark, folder))
 
 
 def bot_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +73,14 @@ def bot_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_field_extract(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_table(spark, folder, "raw_events")
+    raw = _raw(spark, folder)
     f = payload_fields(F.col("payload"))
     return raw.select("id", "type", f["action"].alias("action"), f["push_size"].alias("push_size"),
                       f["language"].alias("language"))
 
 
 def quality_tagging(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    tagged = refine.tag_quality(refine.flatten(read_table(spark, folder, "raw_events")), AS_OF)
+    tagged = refine.tag_quality(refine.flatten(_raw(spark, folder)), AS_OF)
     return tagged.select("event_id", "created_at", "repo_id", "_ingest_file", "_ingest_ts", "dq_reason")
 
 

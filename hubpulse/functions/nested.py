@@ -21,7 +21,7 @@ def nested_field(df: DataFrame, path: str, cast: str | None = None) -> Column:
       (instead of an analysis error), so records from older or newer
       archive shapes flatten the same way;
     * a string column is treated as JSON text and read with
-      ``get_json_object``;
+      ``get_json_object``; text that is not a complete JSON object gives NULL;
     * an absent top-level column gives NULL.
 
     ``cast`` converts with ``try_cast`` semantics, so a non-numeric id is NULL.
@@ -38,7 +38,14 @@ def nested_field(df: DataFrame, path: str, cast: str | None = None) -> Column:
             for part in rest:
                 out = out.getField(part)
     elif isinstance(fields[top], T.StringType):
-        out = F.get_json_object(F.col(top), "$." + ".".join(rest)) if rest else F.col(top)
+        if rest:
+            # json_object_keys is NULL unless the text is a complete JSON
+            # object, so truncated text yields nothing rather than a prefix.
+            text = F.col(top)
+            out = F.when(F.json_object_keys(text).isNotNull(),
+                         F.get_json_object(text, "$." + ".".join(rest)))
+        else:
+            out = F.col(top)
     else:
         out = F.lit(None)
     return out.try_cast(cast) if cast else out

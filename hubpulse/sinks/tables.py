@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 
 from hubpulse.session import new_work_dir
 
+log = logging.getLogger(__name__)
+
 
 class SchemaMismatch(ValueError):
     """Input rows do not fit the target table."""
@@ -201,6 +204,8 @@ def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T
         rows = rows.sortWithinPartitions(*sort_by)
     staging = new_work_dir(spark, "staging")
     rows.write.mode("overwrite").parquet(staging)
+    # If the process dies during the copy below, the staged rows stay here.
+    log.info("staged the new content of %s at %s", path, staging)
     staged = read_stored(spark, staging, schema)
     if sort_by:
         staged = staged.sortWithinPartitions(*sort_by)

@@ -50,3 +50,12 @@ def test_first_arrival_limits_before_shuffle(spark, data_root):
     _, batch = refine.refine_batch(bronze, "2026-07-13T00:00:00Z")
     plan = _plan(batch)
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", PURE)
+def test_no_window_without_partition_key(spark, data_root, name):
+    import re
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    for line in plan.splitlines():
+        if re.search(r"\bWindow \[", line):
+            assert not re.search(r"\], \[\], \[", line), (name, line)

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubpulse.functions.event_fields import bot_flag, payload_fields
-from hubpulse.operators.calendar import calendar
+from hubpulse.operators.calendar import calendar, calendar_spanning
 from hubpulse.operators.keyed import insert_unseen
 from hubpulse.plans import audits, insights, model, refine, history
 from hubpulse import pipeline
@@ -35,7 +35,7 @@ PIVOT_MONTH = dt.date(2026, 6, 1)
 # Fact range rebuilt by a range overwrite, and the silver range scan.
 RANGE_START, RANGE_END = dt.date(2026, 6, 22), dt.date(2026, 6, 28)
 # Day looked up by the calendar audit.
-LOOKUP_DAY = dt.date(2026, 7, 4)
+LOOKUP_DAY = dt.date(2026, 6, 6)
 # Archive hours covered by the landing folder.
 HOURS_FROM, HOURS_TO = "2026-07-01T00:00:00Z", "2026-07-12T23:00:00Z"
 
@@ -125,8 +125,8 @@ def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold model ---------------------------------------------------------------
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return calendar(spark, CALENDAR_START, CALENDAR_END)
+    """The calendar spanning the stored events' days."""
+    return calendar_spanning(_silver(spark, folder), "event_date")
 
 
 def dim_actor(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +273,7 @@ def audit_event_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_date_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.date_lookup(calendar(spark, CALENDAR_START, CALENDAR_END), LOOKUP_DAY)
+    return audits.date_lookup(dim_date(spark, folder), LOOKUP_DAY)
 
 
 def audit_scd2_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,13 +227,15 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS da
        CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
        CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayname(d) AS day_name,
        dayofweek(d) IN (0, 6) AS is_weekend
-FROM range(DATE '2026-05-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
+FROM (SELECT min(event_date) AS lo, max(event_date) AS hi FROM refined_events) b,
+     range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
 """
 
 AUDIT_DATE_LOOKUP_SQL = """
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date, dayname(d) AS day_name,
        dayofweek(d) IN (0, 6) AS is_weekend
-FROM (SELECT DATE '2026-07-04' AS d)
+FROM (SELECT DATE '2026-06-06' AS d)
+WHERE d BETWEEN (SELECT min(event_date) FROM refined_events) AND (SELECT max(event_date) FROM refined_events)
 """
 
 DIM_ACTOR_SQL = _with(_SILVER) + \

@@ -220,6 +220,10 @@ def approx_daily_unique_actors(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_daily_unique_actors(_silver(spark, folder))
 
 
+def approx_weekly_unique_actors(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.approx_weekly_unique_actors(insights.daily_actor_sketches(_silver(spark, folder)))
+
+
 def approx_daily_active_actors(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_daily_active_actors(_silver(spark, folder))
 

@@ -15,7 +15,7 @@ from hubpulse.functions.event_fields import month_start, payload_fields, week_st
 from hubpulse.operators.keyed import latest_value
 from hubpulse.operators.concentration import smallest_majority
 from hubpulse.operators.period_change import change_over_previous_period
-from hubpulse.operators.sketches import distinct_sketch, sketch_estimate
+from hubpulse.operators.sketches import distinct_sketch, merge_sketches, sketch_estimate
 from hubpulse.plans import model
 
 TOP_K = 20
@@ -205,17 +205,38 @@ def event_type_mix_by_week(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_actors(events: DataFrame) -> DataFrame:
-    """Estimated distinct actors (all, and humans) per repository and day.
+def daily_actor_sketches(events: DataFrame) -> DataFrame:
+    """Per repository and day: HLL sketches of its actors (all, and humans).
 
     Sketches are mergeable: stored per repository-day they roll up to any
-    coarser grain without touching events again.
+    coarser grain (week, month, all repositories) without touching events
+    again.
     """
     human = F.when(F.col("is_bot") == F.lit(False), F.col("actor_id"))
     return (
         events.where(F.col("repo_id").isNotNull())
         .groupBy("repo_id", "event_date")
         .agg(distinct_sketch(F.col("actor_id")).alias("s_all"), distinct_sketch(human).alias("s_human"))
+    )
+
+
+def approx_weekly_unique_actors(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct actors per repository and Monday week, from the
+    union of its daily sketches."""
+    return (
+        sketches.withColumn("week_start", week_start(F.col("event_date")))
+        .groupBy("repo_id", "week_start")
+        .agg(merge_sketches(F.col("s_all")).alias("s_all"), merge_sketches(F.col("s_human")).alias("s_human"))
+        .select("repo_id", "week_start",
+                sketch_estimate(F.col("s_all")).alias("unique_actors_est"),
+                sketch_estimate(F.col("s_human")).alias("unique_human_actors_est"))
+    )
+
+
+def approx_daily_unique_actors(events: DataFrame) -> DataFrame:
+    """Estimated distinct actors (all, and humans) per repository and day."""
+    return (
+        daily_actor_sketches(events)
         .select("repo_id", "event_date",
                 sketch_estimate(F.col("s_all")).alias("unique_actors_est"),
                 sketch_estimate(F.col("s_human")).alias("unique_human_actors_est"))

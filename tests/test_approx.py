@@ -34,3 +34,17 @@ def test_daily_active_actors_error(spark, data_root):
     for r in j:
         for e, x in ((r.actors_est, r.a), (r.bots_est, r.b), (r.humans_est, r.h)):
             assert (e == 0 if x == 0 else abs(e - x) <= 0.03 * x), (r.event_date, e, x)
+
+
+def test_weekly_rollup_of_daily_sketches(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    ev = spark.read.parquet(f"{folder}/refined_events.parquet").withColumn(
+        "week_start", F.date_trunc("week", "event_date").cast("date"))
+    exact = ev.groupBy("repo_id", "week_start").agg(
+        F.countDistinct("actor_id").alias("a"),
+        F.countDistinct(F.when(~F.col("is_bot"), F.col("actor_id"))).alias("h"))
+    j = exact.join(jobs.approx_weekly_unique_actors(spark, folder), ["repo_id", "week_start"], "full_outer").collect()
+    assert all(r.a is not None and r.unique_actors_est is not None for r in j)
+    for r in j:
+        for e, x in ((r.unique_actors_est, r.a), (r.unique_human_actors_est, r.h)):
+            assert (e == 0 if x == 0 else abs(e - x) <= 0.05 * x), (r.repo_id, r.week_start, e, x)

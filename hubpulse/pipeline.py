@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -78,25 +79,29 @@ def build_gold(spark: SparkSession, silver: DataFrame, layout: LakeLayout,
     """
     use_utc(spark)
     days = calendar(spark, calendar_start, calendar_end)
-    replace_table(spark, days, layout.gold("dim_date"), days.schema)
     actors = model.dim_actor(silver)
-    replace_table(spark, actors, layout.gold("dim_actor"), actors.schema)
     types = model.dim_event_type(silver)
-    replace_table(spark, types, layout.gold("dim_event_type"), types.schema)
-
     state = snapshot if snapshot is not None else model.repo_latest_state(silver)
-    merge_repo_snapshot(spark, layout.gold("dim_repo"), state)
-
     ranged = silver.where(F.col("event_date").between(fact_start, fact_end))
-    replace_date_range(spark, model.fact_events(ranged), layout.gold("fact_events"), FACT_EVENTS,
-                       "event_date", fact_start, fact_end)
-    replace_date_range(spark, model.fact_repo_daily_metrics(ranged), layout.gold("fact_repo_daily_metrics"),
-                       FACT_REPO_DAILY, "event_date", fact_start, fact_end)
     # Language labels come from all of silver (a repository's current language
     # labels its past events too); only the rows of the range are rewritten.
     trends = model.fact_language_trends(silver).where(F.col("event_date").between(fact_start, fact_end))
-    replace_date_range(spark, trends, layout.gold("fact_language_trends"), FACT_LANGUAGE_TRENDS,
-                       "event_date", fact_start, fact_end)
+
+    # The seven tables are independent of each other, so their jobs are
+    # submitted together and the scheduler overlaps them.
+    run_concurrently([
+        lambda: replace_table(spark, days, layout.gold("dim_date"), days.schema),
+        lambda: replace_table(spark, actors, layout.gold("dim_actor"), actors.schema),
+        lambda: replace_table(spark, types, layout.gold("dim_event_type"), types.schema),
+        lambda: merge_repo_snapshot(spark, layout.gold("dim_repo"), state),
+        lambda: replace_date_range(spark, model.fact_events(ranged), layout.gold("fact_events"),
+                                   FACT_EVENTS, "event_date", fact_start, fact_end),
+        lambda: replace_date_range(spark, model.fact_repo_daily_metrics(ranged),
+                                   layout.gold("fact_repo_daily_metrics"), FACT_REPO_DAILY,
+                                   "event_date", fact_start, fact_end),
+        lambda: replace_date_range(spark, trends, layout.gold("fact_language_trends"),
+                                   FACT_LANGUAGE_TRENDS, "event_date", fact_start, fact_end),
+    ])
 
     def gold(name, schema):
         return read_stored(spark, layout.gold(name), schema)
@@ -113,6 +118,18 @@ def build_gold(spark: SparkSession, silver: DataFrame, layout: LakeLayout,
     })
 
 
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads.
+
+    Each thread submits its own jobs; the scheduler interleaves their tasks,
+    so small jobs that would each leave most cores idle overlap.  The first
+    failure is raised after all tasks have finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def merge_repo_snapshot(spark: SparkSession, path: str, snapshot: DataFrame) -> None:
     """One merge of a repository snapshot into the stored history.
 

@@ -39,8 +39,6 @@ def _norm(v):
             return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        if v == v.normalize() and False:
-            return v.date().isoformat()
         return v.isoformat()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -167,3 +167,27 @@ def test_pruned_lookup_reads_only_batch_days(spark, scratch):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(d" in plan and "d#" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "IN (2026-06-02)" in plan or "2026-06-02" in plan.split("PartitionFilters: [")[1].split("], ")[0]
+
+
+def test_multi_batch_backfill_equals_one_batch(spark, scratch):
+    from hubpulse.plans import refine
+    from hubpulse.schemas import SILVER_COLUMNS
+    root, bronze = f"{scratch}/landing", f"{scratch}/bronze"
+    files = [("d/2026-07-01-1.json.gz", [_rec(1), _rec(2)]),
+             ("d/2026-07-01-2.json.gz", [_rec(1, type="WatchEvent"), _rec(3), _rec(None)]),
+             ("replay/2026-07-01-1.json.gz", [_rec(2, type="ForkEvent"), _rec(4, repo=None)])]
+    for age, (rel, recs) in enumerate(files):
+        _write(root, rel, recs)
+        os.utime(os.path.join(root, rel), (1_700_000_000 + age * 60,) * 2)
+    ingest_archives(spark, root, bronze, f"{scratch}/ck-bronze", max_files_per_trigger=1)
+    stored = read_stored(spark, bronze, BRONZE)
+    assert stored.select("_ingest_ts").distinct().count() == 3
+    silver, quarantine = f"{scratch}/silver", f"{scratch}/quarantine"
+    refine_stream(spark, bronze, silver, quarantine, f"{scratch}/ck-silver", AS_OF, max_files_per_trigger=1)
+    streamed = sorted((r.event_id, r.event_type) for r in read_stored(spark, silver, SILVER).collect())
+    empty = spark.createDataFrame([], SILVER)
+    once = refine.refined_silver(stored, empty, AS_OF).select(*SILVER_COLUMNS)
+    assert streamed == sorted((r.event_id, r.event_type) for r in once.collect())
+    assert streamed == [("1", "PushEvent"), ("2", "PushEvent"), ("3", "PushEvent")]
+    q = read_stored(spark, quarantine, QUARANTINE).collect()
+    assert sorted(r.dq_reason for r in q) == ["null_event_id", "null_repo_id"]

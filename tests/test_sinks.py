@@ -82,3 +82,38 @@ def test_cluster_rewrite_sorts_each_file(spark, scratch):
     for f in [r.f for r in got.select("f").distinct().collect()]:
         ids = [r.repo_id for r in spark.read.parquet(f).collect()]
         assert ids == sorted(ids)
+
+
+def test_sinks_are_safe_to_rerun(spark, scratch):
+    from hubpulse.pipeline import cluster_daily_facts, merge_repo_snapshot
+    from hubpulse.schemas import DIM_REPO, FACT_REPO_DAILY, REPO_DAILY_MEASURES
+    path = f"{scratch}/fact"
+    append_enforced(spark, spark.createDataFrame([(1, _d(d), "old") for d in range(1, 6)], SCHEMA),
+                    path, SCHEMA, ["d"])
+    new = spark.createDataFrame([(2, _d(2), "new")], SCHEMA)
+
+    def snapshot():
+        return sorted(tuple(r) for r in read_stored(spark, path, SCHEMA).collect())
+
+    replace_date_range(spark, new, path, SCHEMA, "d", _d(2), _d(3))
+    first = snapshot()
+    replace_date_range(spark, new, path, SCHEMA, "d", _d(2), _d(3))
+    assert snapshot() == first == [(1, _d(1), "old"), (1, _d(4), "old"), (1, _d(5), "old"), (2, _d(2), "new")]
+
+    facts = f"{scratch}/facts"
+    rows = [(r, _d(1 + r % 3), 20260601 + r % 3, *([r] * len(REPO_DAILY_MEASURES))) for r in range(30)]
+    append_enforced(spark, spark.createDataFrame(rows, FACT_REPO_DAILY), facts, FACT_REPO_DAILY, ["event_date"])
+    cluster_daily_facts(spark, facts)
+    cluster_daily_facts(spark, facts)
+    assert sorted(tuple(r) for r in read_stored(spark, facts, FACT_REPO_DAILY).collect()) == sorted(rows)
+
+    history = f"{scratch}/dim_repo"
+    snap = spark.createDataFrame(
+        [(7, "o/a", "o", dt.datetime(2026, 7, 2), dt.datetime(2026, 7, 1), "Go")],
+        "repo_id bigint, repo_name string, owner string, observed_at timestamp, first_seen_ts timestamp, "
+        "language string")
+    merge_repo_snapshot(spark, history, snap)
+    once = sorted(tuple(r) for r in read_stored(spark, history, DIM_REPO).collect())
+    merge_repo_snapshot(spark, history, snap)
+    assert sorted(tuple(r) for r in read_stored(spark, history, DIM_REPO).collect()) == once
+    assert len(once) == 1 and once[0][2] == "o/a" and once[0][-1] is True

@@ -63,16 +63,19 @@ def _new_silver(spark: SparkSession, folder: str) -> DataFrame:
 # --- refine (bronze to silver) ---------------------------------------------
 
 def silver_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed record projected to the 17 typed silver columns (repeats kept)."""
     return refine.flatten(_raw(spark, folder))
 
 
 def bot_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct actor login with its bot flag."""
     raw = read_table(spark, folder, "raw_events")
     logins = raw.select(F.col("actor.login").alias("login")).distinct()
     return logins.select("login", bot_flag(F.col("login")).alias("is_bot"))
 
 
 def payload_field_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Action, push size and base-repository language of every landed record."""
     raw = _raw(spark, folder)
     f = payload_fields(F.col("payload"))
     return raw.select("id", "type", f["action"].alias("action"), f["push_size"].alias("push_size"),
@@ -80,30 +83,36 @@ def payload_field_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_tagging(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flattened record with the first quality rule it fails, or NULL."""
     tagged = refine.tag_quality(refine.flatten(_raw(spark, folder)), AS_OF)
     return tagged.select("event_id", "created_at", "repo_id", "_ingest_file", "_ingest_ts", "dq_reason")
 
 
 def quarantine_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected complete deliveries in quarantine form (batch 0, stamped now)."""
     tagged = refine.tag_quality(refine.flatten(_bronze(spark, folder)), AS_OF)
     return refine.quarantine_records(tagged, batch_id=0)
 
 
 def dedup_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest valid delivery of each event id."""
     _, batch = refine.refine_batch(_bronze(spark, folder), AS_OF)
     return batch.select("event_id", "_ingest_file", "_ingest_ts")
 
 
 def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the insert-only merge adds to the stored silver."""
     return refine.inserted_rows(_bronze(spark, folder), _silver(spark, folder), AS_OF)
 
 
 def late_event_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Event dates that gained silver rows, with how many; their facts need a rebuild."""
     inserted = refine.inserted_rows(_bronze(spark, folder), _silver(spark, folder), AS_OF)
     return inserted.groupBy("event_date").agg(F.count("*").alias("new_rows"))
 
 
 def silver_date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored silver events of an inclusive event-date range."""
     return _silver(spark, folder).where(F.col("event_date").between(RANGE_START, RANGE_END))
 
 
@@ -116,6 +125,7 @@ def entry_star_momentum(spark: SparkSession, folder: str) -> DataFrame:
 # --- archive ----------------------------------------------------------------
 
 def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each expected archive hour: landed or missing, and its complete deliveries' records."""
     use_utc(spark)
     return archive.hour_coverage(
         spark, read_table(spark, folder, "landed_files"), read_table(spark, folder, "raw_events"),
@@ -130,26 +140,32 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_actor(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per actor: latest login and bot flag, first and last day seen."""
     return model.dim_actor(_silver(spark, folder))
 
 
 def dim_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct event types."""
     return model.dim_event_type(_silver(spark, folder))
 
 
 def repo_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per repository: latest name, owner, known language, first and last seen."""
     return model.repo_latest_state(_silver(spark, folder))
 
 
 def fact_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Narrow event fact with an integer date key."""
     return model.fact_events(_silver(spark, folder))
 
 
 def fact_repo_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Eleven activity measures per repository and day."""
     return model.fact_repo_daily_metrics(_silver(spark, folder))
 
 
 def fact_language_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Active repositories, events and share of the day per current language."""
     return model.fact_language_trends(_silver(spark, folder))
 
 
@@ -172,69 +188,84 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def weekly_star_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Top repository-weeks by gain in stars over the previous active week."""
     return insights.weekly_star_momentum(_silver(spark, folder))
 
 
 def weekly_fork_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Top repository-weeks by gain in forks over the previous active week."""
     return insights.weekly_fork_momentum(_silver(spark, folder))
 
 
 def language_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily language shares as percentages, by day then events."""
     return insights.language_share_report(model.fact_language_trends(_silver(spark, folder)))
 
 
 def new_vs_returning_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Top repositories by human contributors new in, or returning before, the pivot month."""
     ev = _silver(spark, folder)
     return insights.new_vs_returning_contributors(ev, model.dim_actor(ev), PIVOT_MONTH)
 
 
 def activity_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Busiest (weekday, hour, event type) cells within the calendar."""
     ev = _silver(spark, folder)
     return insights.activity_by_weekday_hour(model.fact_events(ev), calendar(spark, CALENDAR_START, CALENDAR_END))
 
 
 def rising_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Top repositories by stars in the last eight days, with their share of all stars."""
     ev = _silver(spark, folder)
     return insights.rising_stars(model.fact_repo_daily_metrics(ev), ev)
 
 
 def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of human contributors and how many stay active each month."""
     ev = _silver(spark, folder)
     return insights.contributor_retention(ev, model.dim_actor(ev))
 
 
 def bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, the fewest humans whose pushes make up half of its human pushes."""
     ev = _silver(spark, folder)
     return insights.bus_factor(ev, model.dim_actor(ev))
 
 
 def topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily events and active repositories per current repository topic."""
     return insights.topic_trends(_silver(spark, folder))
 
 
 def event_type_mix_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each event type per Monday week."""
     return insights.event_type_mix_by_week(_silver(spark, folder))
 
 
 def approx_daily_unique_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct actors and humans per repository and day."""
     return insights.approx_daily_unique_actors(_silver(spark, folder))
 
 
 def approx_weekly_unique_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct actors per repository and week, from daily sketches."""
     return insights.approx_weekly_unique_actors(insights.daily_actor_sketches(_silver(spark, folder)))
 
 
 def approx_daily_active_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct actors, bots and humans active per day."""
     return insights.approx_daily_active_actors(_silver(spark, folder))
 
 
 # --- audits -------------------------------------------------------------------
 
 def audit_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per complete archive file in bronze."""
     return audits.rows_per_file(_bronze(spark, folder))
 
 
 def audit_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of bronze, merged silver, calendar and the three facts."""
     bronze = _bronze(spark, folder)
     silver = refine.refined_silver(bronze, _silver(spark, folder), AS_OF)
     return audits.table_counts({
@@ -248,6 +279,7 @@ def audit_table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected bronze rows per quality reason."""
     return audits.quarantine_reasons(quarantine_routing(spark, folder))
 
 
@@ -261,58 +293,72 @@ def _reached_silver_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_missing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze records whose id reached no silver row, with their copy counts."""
     return audits.missing_events(_bronze(spark, folder), _reached_silver_ids(spark, folder))
 
 
 def audit_missing_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bronze rows with an id reached no silver row."""
     return audits.missing_count(_bronze(spark, folder), _reached_silver_ids(spark, folder))
 
 
 def audit_actor_bots(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of actors and of bots among them."""
     return audits.actor_bots(model.dim_actor(_silver(spark, folder)))
 
 
 def audit_event_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Event types in code-point order."""
     return audits.event_types(model.dim_event_type(_silver(spark, folder)))
 
 
 def audit_date_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar row of one day."""
     return audits.date_lookup(dim_date(spark, folder), LOOKUP_DAY)
 
 
 def audit_scd2_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """All repository versions against current ones, after the snapshot runs."""
     return audits.scd2_versions(dim_repo_history(spark, folder))
 
 
 def audit_repo_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Repository versions that carry a language, after the snapshot runs."""
     return audits.repo_language(dim_repo_history(spark, folder))
 
 
 def audit_pr_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull-request events, and how many name a base-repository language."""
     return audits.pr_language_coverage(_silver(spark, folder))
 
 
 def audit_payload_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening characters of the first two pull-request payloads by event id."""
     return audits.payload_sample(_silver(spark, folder))
 
 
 def audit_busiest_repo_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Top repository-days by events."""
     return audits.busiest_repo_days(model.fact_repo_daily_metrics(_silver(spark, folder)))
 
 
 def audit_metric_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Grand totals of eight daily measures."""
     return audits.metric_totals(model.fact_repo_daily_metrics(_silver(spark, folder)))
 
 
 def audit_starred_repo_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Top repository-days by stars among days with stars."""
     return audits.starred_repo_days(model.fact_repo_daily_metrics(_silver(spark, folder)))
 
 
 def audit_action_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue and pull-request events per action."""
     return audits.action_mix(_silver(spark, folder))
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows split into quarantined, inserted and dropped; they must add up."""
     bronze = _bronze(spark, folder)
     tagged, batch = refine.refine_batch(bronze, AS_OF)
     inserted = insert_unseen(batch, _silver(spark, folder), "event_id")
@@ -320,8 +366,10 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repo_history_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository: versions, current versions, and whether versions abut."""
     return audits.repo_history_check(dim_repo_history(spark, folder))
 
 
 def language_share_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: languages, events and the sum of shares (which is 1)."""
     return audits.language_share_totals(model.fact_language_trends(_silver(spark, folder)))

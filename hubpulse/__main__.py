@@ -6,7 +6,8 @@
     python -m hubpulse list
 
 The Spark session comes from the environment (``spark-submit`` settings or
-defaults); this module sets no cluster options of its own.
+defaults); this module sets no cluster options of its own, and keeps Spark's
+web UI off unless ``--spark-ui`` is given.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ def _reports() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hubpulse")
+    parser.add_argument("--spark-ui", action="store_true",
+                        help="serve Spark's web UI while the job runs (off by default)")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily", help="bronze ingest, silver refine and gold build")
     daily.add_argument("--landing", required=True, help="landing root of the hourly archives")
@@ -47,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(_reports())))
         return 0
-    spark = SparkSession.builder.appName(f"hubpulse-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"hubpulse-{args.command}")
+             .config("spark.ui.enabled", "true" if args.spark_ui else "false")
+             .getOrCreate())
     if args.command == "daily":
         counts = pipeline.daily_run(
             spark, args.landing, pipeline.LakeLayout(args.lake), args.as_of,

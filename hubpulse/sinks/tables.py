@@ -137,6 +137,24 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return [n[len(prefix):] for n in names if n.startswith(prefix)]
 
 
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                    values: Sequence) -> DataFrame:
+    """Rows of the named partitions only.
+
+    Only the listed partition folders are listed and read, so the cost does
+    not grow with the number of partitions the table holds (a plain read
+    lists every partition before pruning).
+    """
+    present = set(stored_partitions(spark, path, column))
+    wanted = [v for v in (str(_day(x)) if isinstance(x, dt.date) else str(x) for x in values) if v in present]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    root = path.rstrip("/")
+    return (spark.read.schema(schema).option("basePath", root)
+            .parquet(*[f"{root}/{column}={v}" for v in wanted])
+            .select(*schema.fieldNames()))
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                        date_col: str, days: Sequence, sort_by: Sequence[str] = ()) -> None:
     """Replace exactly the ``days`` partitions of a date-partitioned table.

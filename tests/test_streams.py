@@ -191,3 +191,15 @@ def test_multi_batch_backfill_equals_one_batch(spark, scratch):
     assert streamed == [("1", "PushEvent"), ("2", "PushEvent"), ("3", "PushEvent")]
     q = read_stored(spark, quarantine, QUARANTINE).collect()
     assert sorted(r.dq_reason for r in q) == ["null_event_id", "null_repo_id"]
+
+
+def test_ingest_can_archive_processed_files(spark, scratch):
+    root, table = f"{scratch}/landing", f"{scratch}/bronze"
+    archive = f"{scratch}/archive"
+    _write(root, "d/2026-07-01-0.json.gz", [_rec(1)])
+    ingest_archives(spark, root, table, f"{scratch}/ck", archive_dir=archive)
+    _write(root, "d/2026-07-01-1.json.gz", [_rec(2)])
+    ingest_archives(spark, root, table, f"{scratch}/ck", archive_dir=archive)
+    assert sorted(r.id for r in read_stored(spark, table, BRONZE).collect()) == ["1", "2"]
+    moved = [f for _, _, fs in os.walk(archive) for f in fs]
+    assert "2026-07-01-0.json.gz" in moved

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from hubpulse.operators.calendar import calendar
 from hubpulse.plans import audits, history, model
@@ -28,8 +29,8 @@ from hubpulse.schemas import (
 )
 from hubpulse.session import use_utc
 from hubpulse.sinks.tables import (
-    check_not_null, read_stored, replace_date_range, replace_partitions, replace_table,
-    rewrite_via_staging, table_exists,
+    check_not_null, read_partitions, read_stored, replace_date_range, replace_partitions,
+    replace_table, rewrite_via_staging, table_exists,
 )
 from hubpulse.streaming.bronze import ingest_archives
 from hubpulse.streaming.silver import refine_stream
@@ -58,9 +59,16 @@ class LakeLayout:
     def quarantine(self) -> str:
         return self.path("silver/events_quarantine")
 
+    @property
+    def batch_days(self) -> str:
+        return self.path("silver/_batch_days")
+
     def gold(self, table: str) -> str:
         return self.path(f"gold/{table}")
 
+    def state(self, name: str) -> str:
+        return self.path(f"gold/_state/{name}")
+
     def checkpoint(self, stream: str) -> str:
         return self.path(f"_checkpoints/{stream}")
 
@@ -73,20 +81,25 @@ def build_gold(spark: SparkSession, silver: DataFrame, layout: LakeLayout,
 
     Dimensions read all of silver and are replaced whole; the three facts are
     rebuilt for the inclusive fact range only (range overwrite), so a run
-    over a week rewrites a week.  ``snapshot`` (repository states) is merged
-    into the repository history when given; otherwise the latest state of
-    every repository in silver is.
+    over a week rewrites a week.  The per-actor and per-repository states
+    behind the dimensions are stored too, so later runs can refresh
+    incrementally (:func:`refresh_gold`).  ``snapshot`` (repository states)
+    is merged into the repository history when given; otherwise the latest
+    state of every repository in silver is.
     """
     use_utc(spark)
+    run_concurrently([
+        lambda: replace_table(spark, model.actor_state(silver), layout.state("actors"),
+                              model.actor_state(silver).schema),
+        lambda: replace_table(spark, model.repo_state(silver), layout.state("repos"),
+                              model.repo_state(silver).schema),
+    ])
+    actors = model.dim_actor_from_state(spark.read.parquet(layout.state("actors")))
+    repos = model.repo_snapshot_from_state(spark.read.parquet(layout.state("repos")))
+    state = snapshot if snapshot is not None else repos
     days = calendar(spark, calendar_start, calendar_end)
-    actors = model.dim_actor(silver)
     types = model.dim_event_type(silver)
-    state = snapshot if snapshot is not None else model.repo_latest_state(silver)
     ranged = silver.where(F.col("event_date").between(fact_start, fact_end))
-    # Language labels come from all of silver (a repository's current language
-    # labels its past events too); only the rows of the range are rewritten.
-    trends = model.fact_language_trends(silver).where(F.col("event_date").between(fact_start, fact_end))
-
     # The seven tables are independent of each other, so their jobs are
     # submitted together and the scheduler overlaps them.
     run_concurrently([
@@ -99,10 +112,57 @@ def build_gold(spark: SparkSession, silver: DataFrame, layout: LakeLayout,
         lambda: replace_date_range(spark, model.fact_repo_daily_metrics(ranged),
                                    layout.gold("fact_repo_daily_metrics"), FACT_REPO_DAILY,
                                    "event_date", fact_start, fact_end),
-        lambda: replace_date_range(spark, trends, layout.gold("fact_language_trends"),
-                                   FACT_LANGUAGE_TRENDS, "event_date", fact_start, fact_end),
     ])
+    # A repository's current language labels all its days, so the trends are
+    # derived from the daily fact (one row per repository-day) and the
+    # current labels, never from events.
+    trends = model.language_trends_from_daily(
+        read_stored(spark, layout.gold("fact_repo_daily_metrics"), FACT_REPO_DAILY), repos)
+    replace_table(spark, trends, layout.gold("fact_language_trends"), FACT_LANGUAGE_TRENDS, ["event_date"])
+    return gold_counts(spark, layout, silver)
+
+
+def refresh_gold(spark: SparkSession, silver_path: str, layout: LakeLayout, days: list[dt.date]) -> DataFrame:
+    """Refresh the gold layer for the event days a silver run touched.
+
+    Only silver rows of ``days`` are read.  Their per-actor and
+    per-repository states are merged into the stored states (re-adding rows
+    already counted changes nothing, so ``days`` may be a superset);
+    dimensions are derived from the merged states, the repository history
+    takes a snapshot of the repositories seen on those days, the event and
+    daily facts are rebuilt for exactly those days, and the language trends
+    are re-derived from the daily fact and the current labels.
+    """
+    use_utc(spark)
+    new = read_partitions(spark, silver_path, SILVER, "event_date", days)
+    actors = model.merge_actor_states(spark.read.parquet(layout.state("actors")), model.actor_state(new))
+    repos = model.merge_repo_states(spark.read.parquet(layout.state("repos")), model.repo_state(new))
+    run_concurrently([
+        lambda: rewrite_via_staging(spark, actors, layout.state("actors"), actors.schema),
+        lambda: rewrite_via_staging(spark, repos, layout.state("repos"), repos.schema),
+    ])
+    current = model.repo_snapshot_from_state(spark.read.parquet(layout.state("repos")))
+    seen = new.select("repo_id").distinct()
+    types = read_stored(spark, layout.gold("dim_event_type"), T.StructType(
+        [T.StructField("event_type", T.StringType())])).unionByName(model.dim_event_type(new)).distinct()
+    dim_actor = model.dim_actor_from_state(spark.read.parquet(layout.state("actors")))
+    run_concurrently([
+        lambda: replace_table(spark, dim_actor, layout.gold("dim_actor"), dim_actor.schema),
+        lambda: rewrite_via_staging(spark, types, layout.gold("dim_event_type"), types.schema),
+        lambda: merge_repo_snapshot(spark, layout.gold("dim_repo"), current.join(seen, "repo_id", "left_semi")),
+        lambda: replace_partitions(spark, model.fact_events(new), layout.gold("fact_events"), FACT_EVENTS,
+                                   "event_date", days),
+        lambda: replace_partitions(spark, model.fact_repo_daily_metrics(new),
+                                   layout.gold("fact_repo_daily_metrics"), FACT_REPO_DAILY, "event_date", days),
+    ])
+    trends = model.language_trends_from_daily(
+        read_stored(spark, layout.gold("fact_repo_daily_metrics"), FACT_REPO_DAILY), current)
+    replace_table(spark, trends, layout.gold("fact_language_trends"), FACT_LANGUAGE_TRENDS, ["event_date"])
+    return gold_counts(spark, layout, read_stored(spark, silver_path, SILVER))
+
 
+def gold_counts(spark: SparkSession, layout: LakeLayout, silver: DataFrame) -> DataFrame:
+    """Row counts of silver and every gold table."""
     def gold(name, schema):
         return read_stored(spark, layout.gold(name), schema)
 
@@ -191,14 +251,44 @@ def with_retries(task: Callable[[], object], name: str, retries: int = 2,
 def daily_run(spark: SparkSession, landing_root: str, layout: LakeLayout, as_of: dt.datetime | str,
               calendar_start: dt.date, calendar_end: dt.date,
               fact_start: dt.date, fact_end: dt.date, retries: int = 2) -> DataFrame:
-    """Bronze ingest, then silver refine, then gold build; each with retries."""
+    """Bronze ingest, then silver refine, then gold; each with retries.
+
+    The first run builds gold from all of silver (facts for the fact range).
+    Later runs refresh gold for the event days of the silver batches
+    committed since the last gold run, tracked by a progress marker that is
+    written only after the gold step succeeds.
+    """
     use_utc(spark)
     with_retries(lambda: ingest_archives(spark, landing_root, layout.bronze, layout.checkpoint("bronze")),
                  "bronze_ingest", retries)
     with_retries(lambda: refine_stream(spark, layout.bronze, layout.silver, layout.quarantine,
-                                       layout.checkpoint("silver"), as_of),
+                                       layout.checkpoint("silver"), as_of, batch_days_path=layout.batch_days),
                  "silver_refine", retries)
     silver = read_stored(spark, layout.silver, SILVER)
-    return with_retries(lambda: build_gold(spark, silver, layout, calendar_start, calendar_end,
-                                           fact_start, fact_end), "gold_build", retries)
+    done = last_gold_batch(spark, layout)
+    batches = (spark.read.parquet(layout.batch_days) if table_exists(spark, layout.batch_days)
+               else spark.createDataFrame([], "event_date date, valid_rows long, _batch_id long"))
+    newest = batches.agg(F.max("_batch_id")).first()[0]
+    if done is None or not table_exists(spark, layout.state("actors")):
+        counts = with_retries(lambda: build_gold(spark, silver, layout, calendar_start, calendar_end,
+                                                 fact_start, fact_end), "gold_build", retries)
+    else:
+        days = [r[0] for r in batches.where(F.col("_batch_id") > done).select("event_date").distinct().collect()]
+        counts = with_retries(lambda: refresh_gold(spark, layout.silver, layout, days), "gold_refresh", retries)
+    counts = counts.checkpoint()
+    mark_gold_batch(spark, layout, newest if newest is not None else -1)
+    return counts
+
+
+def last_gold_batch(spark: SparkSession, layout: LakeLayout) -> int | None:
+    """The last silver batch whose days the gold layer reflects, or None."""
+    path = layout.state("progress")
+    if not table_exists(spark, path):
+        return None
+    row = spark.read.parquet(path).agg(F.max("last_batch_id")).first()
+    return row[0]
+
 
+def mark_gold_batch(spark: SparkSession, layout: LakeLayout, batch_id: int) -> None:
+    spark.createDataFrame([(int(batch_id),)], "last_batch_id long").write.mode("overwrite") \
+        .parquet(layout.state("progress"))

@@ -24,21 +24,51 @@ def latest_order() -> F.Column:
     return F.struct(F.col("created_at"), F.col("event_id"))
 
 
-def dim_actor(events: DataFrame) -> DataFrame:
-    """One row per actor: login and bot flag of the latest row (even a NULL
-    login), and the first and last event day."""
+def actor_state(events: DataFrame) -> DataFrame:
+    """Mergeable per-actor state: the latest row's login and bot flag with
+    that row's order (``latest``), and the first and last event day.
+
+    States of disjoint or overlapping event sets combine with
+    :func:`merge_actor_states`; re-adding rows already included changes
+    nothing, so a refresh may pass a superset of the new rows.
+    """
+    order = latest_order()
     return (
         events.where(F.col("actor_id").isNotNull())
         .groupBy("actor_id")
         .agg(
-            latest_value(F.struct("actor_login", "is_bot"), latest_order()).alias("s"),
+            latest_value(F.struct(order.alias("at"), F.col("actor_login"), F.col("is_bot")), order)
+            .alias("latest"),
             F.min("event_date").alias("first_seen_date"),
             F.max("event_date").alias("last_seen_date"),
         )
-        .select("actor_id", "s.actor_login", "s.is_bot", "first_seen_date", "last_seen_date")
     )
 
 
+def merge_actor_states(*states: DataFrame) -> DataFrame:
+    """One state from several: latest by order, least first day, greatest last day."""
+    union = states[0]
+    for st in states[1:]:
+        union = union.unionByName(st)
+    return (
+        union.groupBy("actor_id")
+        .agg(latest_value(F.col("latest"), F.col("latest.at")).alias("latest"),
+             F.min("first_seen_date").alias("first_seen_date"),
+             F.max("last_seen_date").alias("last_seen_date"))
+    )
+
+
+def dim_actor_from_state(state: DataFrame) -> DataFrame:
+    return state.select("actor_id", "latest.actor_login", "latest.is_bot", "first_seen_date",
+                        "last_seen_date")
+
+
+def dim_actor(events: DataFrame) -> DataFrame:
+    """One row per actor: login and bot flag of the latest row (even a NULL
+    login), and the first and last event day."""
+    return dim_actor_from_state(actor_state(events))
+
+
 def dim_event_type(events: DataFrame) -> DataFrame:
     """Distinct non-NULL event types, compared exactly."""
     return events.where(F.col("event_type").isNotNull()).select("event_type").distinct()
@@ -49,32 +79,59 @@ def owner_of(name: F.Column) -> F.Column:
     return F.split_part(name, F.lit("/"), F.lit(1))
 
 
-def repo_latest_state(events: DataFrame) -> DataFrame:
-    """One row per repository: latest name and owner, latest and first event
-    time, and the latest known base-repository language of its pull requests.
+def repo_state(events: DataFrame) -> DataFrame:
+    """Mergeable per-repository state: the latest row's name with its order,
+    first and last event time, and the latest known pull-request language
+    with its order.
 
-    One aggregation, one shuffle.  The payload is parsed only on pull-request
-    rows; a row without a language gets a NULL order so it never wins.
+    One aggregation, one shuffle.  The payload is parsed only on
+    pull-request rows; a row without a language gets a NULL order so it
+    never wins.  Combine states with :func:`merge_repo_states`.
     """
+    order = latest_order()
     lang = pr_language(F.col("event_type"), F.col("payload"))
-    lang_order = F.when(lang.isNotNull(), latest_order())
+    lang_order = F.when(lang.isNotNull(), order)
     return (
         events.where(F.col("repo_id").isNotNull())
         .groupBy("repo_id")
         .agg(
-            latest_value(F.col("repo_name"), latest_order()).alias("repo_name"),
+            latest_value(F.struct(order.alias("at"), F.col("repo_name").alias("name")), order).alias("named"),
             F.max("created_at").alias("observed_at"),
             F.min("created_at").alias("first_seen_ts"),
-            latest_value(lang, lang_order).alias("language"),
-        )
-        .select(
-            "repo_id", "repo_name",
-            F.when(F.col("repo_name").isNotNull(), owner_of(F.col("repo_name"))).alias("owner"),
-            "observed_at", "first_seen_ts", "language",
+            latest_value(F.struct(lang_order.alias("at"), lang.alias("language")), lang_order).alias("lang"),
         )
     )
 
 
+def merge_repo_states(*states: DataFrame) -> DataFrame:
+    union = states[0]
+    for st in states[1:]:
+        union = union.unionByName(st)
+    return (
+        union.groupBy("repo_id")
+        .agg(latest_value(F.col("named"), F.col("named.at")).alias("named"),
+             F.max("observed_at").alias("observed_at"),
+             F.min("first_seen_ts").alias("first_seen_ts"),
+             latest_value(F.col("lang"), F.col("lang.at")).alias("lang"))
+    )
+
+
+def repo_snapshot_from_state(state: DataFrame) -> DataFrame:
+    """repo_id, repo_name, owner, observed_at, first_seen_ts, language."""
+    name = F.col("named.name")
+    return state.select(
+        "repo_id", name.alias("repo_name"),
+        F.when(name.isNotNull(), owner_of(name)).alias("owner"),
+        "observed_at", "first_seen_ts", F.col("lang.language").alias("language"),
+    )
+
+
+def repo_latest_state(events: DataFrame) -> DataFrame:
+    """One row per repository: latest name and owner, latest and first event
+    time, and the latest known base-repository language of its pull requests."""
+    return repo_snapshot_from_state(repo_state(events))
+
+
 def latest_name_columns() -> list[F.Column]:
     """Aggregates that carry a group's latest repository name and its order,
     so a later window over the repository can pick the current name."""
@@ -176,13 +233,31 @@ def fact_language_trends(events: DataFrame) -> DataFrame:
         .withColumn("language", F.max_by("_lang", "_lang_at").over(repo))
         .where(F.col("language").isNotNull() & F.col("repo_name").isNotNull())
     )
-    per_lang = (
+    return _with_day_share(
         labeled.groupBy("event_date", "language")
-        .agg(F.count("*").alias("active_repos"), F.sum("events").cast("long").alias("events"))
-    )
+        .agg(F.count("*").alias("active_repos"), F.sum("events").cast("long").alias("events")))
+
+
+def _with_day_share(per_lang: DataFrame) -> DataFrame:
     day = Window.partitionBy("event_date")
     return per_lang.select(
         "event_date", date_key(F.col("event_date")).alias("date_key"), "language",
         "active_repos", "events",
         (F.col("events") / F.sum("events").over(day)).cast("double").alias("share_of_events"),
     )
+
+
+def language_trends_from_daily(daily: DataFrame, repos: DataFrame) -> DataFrame:
+    """Language trends from the daily repository fact and current repository
+    labels (``repo_id, repo_name, language``), without reading events.
+
+    The daily fact has one row per repository-day with its event count, so a
+    change of a repository's language relabels its whole history by
+    re-reading that small table, not the events.
+    """
+    labels = (repos.where(F.col("language").isNotNull() & F.col("repo_name").isNotNull())
+              .select("repo_id", "language"))
+    return _with_day_share(
+        daily.join(labels, "repo_id")
+        .groupBy("event_date", "language")
+        .agg(F.count("*").alias("active_repos"), F.sum("events_total").cast("long").alias("events")))

@@ -1,4 +1,5 @@
-"""First-arrival selection against a brute-force pick, on random batches."""
+"""First-arrival selection against a brute-force pick, on random batches
+(generated rows, made up for the test)."""
 
 import datetime as dt
 

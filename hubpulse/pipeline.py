@@ -143,12 +143,20 @@ def refresh_gold(spark: SparkSession, silver_path: str, layout: LakeLayout, days
     ])
     current = model.repo_snapshot_from_state(spark.read.parquet(layout.state("repos")))
     seen = new.select("repo_id").distinct()
-    types = read_stored(spark, layout.gold("dim_event_type"), T.StructType(
-        [T.StructField("event_type", T.StringType())])).unionByName(model.dim_event_type(new)).distinct()
+    stored_types = read_stored(spark, layout.gold("dim_event_type"), T.StructType(
+        [T.StructField("event_type", T.StringType())]))
+    new_types = model.dim_event_type(new).join(stored_types, "event_type", "left_anti")
+    types = stored_types.unionByName(new_types)
     dim_actor = model.dim_actor_from_state(spark.read.parquet(layout.state("actors")))
+
+    def add_event_types():
+        # Types are few; the table is rewritten only when a new one appears.
+        if new_types.limit(1).count():
+            rewrite_via_staging(spark, types, layout.gold("dim_event_type"), types.schema)
+
     run_concurrently([
         lambda: replace_table(spark, dim_actor, layout.gold("dim_actor"), dim_actor.schema),
-        lambda: rewrite_via_staging(spark, types, layout.gold("dim_event_type"), types.schema),
+        add_event_types,
         lambda: merge_repo_snapshot(spark, layout.gold("dim_repo"), current.join(seen, "repo_id", "left_semi")),
         lambda: replace_partitions(spark, model.fact_events(new), layout.gold("fact_events"), FACT_EVENTS,
                                    "event_date", days),

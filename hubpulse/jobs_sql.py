@@ -443,10 +443,14 @@ GROUP BY ALL ORDER BY event_type, c DESC, action NULLS FIRST
 """
 
 LAYER_RECONCILIATION_SQL = _with(_FLAT) + """
-SELECT b.n AS bronze_rows, b.q AS quarantined_rows, i.n AS inserted_rows,
-       b.n - b.q - i.n AS dropped_rows, true AS balanced
-FROM (SELECT count(*) AS n, count(*) FILTER (WHERE dq_reason IS NOT NULL) AS q FROM bronze_tagged) b,
-     (SELECT count(*) AS n FROM inserted) i
+, counts AS (
+  SELECT (SELECT count(*) FROM bronze_tagged) AS bronze_rows,
+         (SELECT count(*) FROM bronze_tagged WHERE dq_reason IS NOT NULL) AS quarantined_rows,
+         (SELECT count(*) FROM inserted) AS inserted_rows
+)
+SELECT bronze_rows, quarantined_rows, inserted_rows,
+       bronze_rows - quarantined_rows - inserted_rows AS dropped_rows, true AS balanced
+FROM counts
 """
 
 # Fact table after rebuilding 2026-06-22 .. 2026-06-28 from silver.

@@ -227,8 +227,8 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS da
        CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
        CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayname(d) AS day_name,
        dayofweek(d) IN (0, 6) AS is_weekend
-FROM (SELECT min(event_date) AS lo, max(event_date) AS hi FROM refined_events) b,
-     range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS d
+      FROM refined_events)
 """
 
 AUDIT_DATE_LOOKUP_SQL = """
@@ -477,8 +477,8 @@ SILVER_RESTART_SQL = SILVER_REFINE_SQL
 
 ARCHIVE_RANGE_SCAN_SQL = """
 WITH names AS (
-  SELECT strftime(d, '%Y-%m-%d') || '-' || CAST(h AS VARCHAR) || '.json.gz' AS file_name
-  FROM range(DATE '2026-07-07', DATE '2026-07-09', INTERVAL 1 DAY) t(d), range(0, 24) u(h)
+  SELECT strftime(h, '%Y-%m-%d') || '-' || CAST(hour(h) AS VARCHAR) || '.json.gz' AS file_name
+  FROM range(TIMESTAMP '2026-07-07 00:00:00', TIMESTAMP '2026-07-09 00:00:00', INTERVAL 1 HOUR) t(h)
 )
 SELECT r.id, r.type, r.created_at, r.payload,
        regexp_replace(r._ingest_file, '^file:/data/landing/', '') AS source_file

@@ -216,8 +216,7 @@ def activity_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def rising_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Top repositories by stars in the last eight days, with their share of all stars."""
-    ev = _silver(spark, folder)
-    return insights.rising_stars(model.fact_repo_daily_metrics(ev), ev)
+    return insights.rising_stars(_silver(spark, folder))
 
 
 def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:

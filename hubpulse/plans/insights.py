@@ -115,25 +115,31 @@ def activity_by_weekday_hour(facts: DataFrame, calendar: DataFrame, top: int = T
     )
 
 
-def rising_stars(daily: DataFrame, events: DataFrame, min_total: int = 20,
-                 window_days: int = 7, top: int = TOP_K) -> DataFrame:
+def rising_stars(events: DataFrame, min_total: int = 20, window_days: int = 7,
+                 top: int = TOP_K) -> DataFrame:
     """Top repositories by stars since the last day minus ``window_days``
     (that is, window_days + 1 days), with their share of all their stars.
 
-    The last day is an uncorrelated scalar subquery, evaluated once.
+    The last day is an uncorrelated scalar subquery over one column.  Each
+    repository's totals and current name then come from one aggregation: a
+    repository with no event in the window gets a NULL recent count (the sum
+    of nothing) and drops out, one with events but no stars there gets 0.
     """
-    last = daily.select(F.max("event_date")).scalar()
+    with_repo = events.where(F.col("repo_id").isNotNull())
+    last = with_repo.select(F.max("event_date")).scalar()
     recent = F.col("event_date") >= F.date_sub(last, window_days)
+    star = F.when(F.col("event_type") == model.STAR, 1).otherwise(0)
     per_repo = (
-        daily.groupBy("repo_id")
-        .agg(F.sum(F.when(recent, F.col("stars"))).cast("long").alias("stars_7d"),
-             F.sum("stars").cast("long").alias("stars_total"))
-        .where(F.col("stars_7d").isNotNull() & (F.col("stars_total") >= min_total))
+        with_repo.groupBy("repo_id")
+        .agg(F.sum(F.when(recent, star)).cast("long").alias("stars_7d"),
+             F.sum(star).cast("long").alias("stars_total"),
+             latest_value(F.col("repo_name"), model.latest_order()).alias("repo_name"))
+        .where(F.col("stars_7d").isNotNull() & (F.col("stars_total") >= min_total)
+               & F.col("repo_name").isNotNull())
     )
     return (
-        per_repo.join(model.current_repo_names(events), "repo_id")
-        .select("repo_id", "repo_name", "stars_7d", "stars_total",
-                F.round(F.col("stars_7d") / F.col("stars_total"), 3).alias("growth_rate"))
+        per_repo.select("repo_id", "repo_name", "stars_7d", "stars_total",
+                        F.round(F.col("stars_7d") / F.col("stars_total"), 3).alias("growth_rate"))
         .orderBy(F.col("stars_7d").desc(), "repo_id")
         .limit(top)
     )

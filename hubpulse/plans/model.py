@@ -146,17 +146,6 @@ def with_current_name(grouped: DataFrame) -> DataFrame:
     return grouped.withColumn("repo_name", F.max_by("_name", "_name_at").over(repo))
 
 
-def current_repo_names(events: DataFrame) -> DataFrame:
-    """repo_id and its current name; repositories whose latest name is NULL
-    have no current version and are left out."""
-    return (
-        events.where(F.col("repo_id").isNotNull())
-        .groupBy("repo_id")
-        .agg(latest_value(F.col("repo_name"), latest_order()).alias("repo_name"))
-        .where(F.col("repo_name").isNotNull())
-    )
-
-
 def fact_events(events: DataFrame) -> DataFrame:
     """Narrow event fact with an integer date key; every silver row."""
     return events.select(

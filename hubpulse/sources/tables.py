@@ -24,5 +24,10 @@ def spread(df: DataFrame) -> DataFrame:
     (JSON parsing) it is spread round-robin over the cores.  Large inputs
     already have a split per file block and are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the read as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df

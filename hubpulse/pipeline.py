@@ -27,7 +27,7 @@ from hubpulse.plans import audits, history, model
 from hubpulse.schemas import (
     DIM_REPO, FACT_EVENTS, FACT_LANGUAGE_TRENDS, FACT_REPO_DAILY, SILVER,
 )
-from hubpulse.session import use_utc
+from hubpulse.session import checkpoint_root, use_utc
 from hubpulse.sinks.tables import (
     check_not_null, read_partitions, read_stored, replace_date_range, replace_partitions,
     replace_table, rewrite_via_staging, table_exists,
@@ -215,16 +215,22 @@ def merge_repo_snapshot(spark: SparkSession, path: str, snapshot: DataFrame) ->
     rewrite_via_staging(spark, merged, path, DIM_REPO)
 
 
-def refresh_touched_days(spark: SparkSession, silver: DataFrame, inserted: DataFrame,
+def refresh_touched_days(spark: SparkSession, stored: DataFrame, inserted: DataFrame,
                          fact_path: str) -> None:
     """Bring stored daily repository facts up to date for the days a silver
     batch inserted rows on (late arrivals included).
 
-    Only the touched days' partitions are rebuilt: the day list is bounded
-    by the calendar, so it is collected and becomes a partition filter on
-    silver; a repository-day that no longer has rows disappears.
+    ``stored`` is silver before the batch and ``inserted`` the rows the batch
+    added.  The inserted rows are checkpointed once (their anti join against
+    every stored id is the costly part) and feed both the touched-day list
+    and the rebuild.  Only the touched days' partitions are rebuilt: the day
+    list is bounded by the calendar, so it is collected and becomes a filter
+    on silver; a repository-day that no longer has rows disappears.
     """
+    checkpoint_root(spark)
+    inserted = inserted.checkpoint()
     touched = [r[0] for r in inserted.select("event_date").distinct().collect()]
+    silver = stored.select(*inserted.columns).unionByName(inserted)
     days_silver = silver.where(F.col("event_date").isin(touched))
     replace_partitions(spark, model.fact_repo_daily_metrics(days_silver), fact_path, FACT_REPO_DAILY,
                        "event_date", touched)

@@ -22,7 +22,7 @@ from hubpulse.operators.calendar import calendar, calendar_spanning
 from hubpulse.operators.keyed import insert_unseen
 from hubpulse.plans import audits, insights, model, refine, history
 from hubpulse import pipeline
-from hubpulse.session import new_work_dir, use_utc
+from hubpulse.session import checkpoint_root, new_work_dir, use_utc
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table, spread
 
@@ -266,7 +266,12 @@ def audit_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def audit_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of bronze, merged silver, calendar and the three facts."""
     bronze = _bronze(spark, folder)
-    silver = refine.refined_silver(bronze, _silver(spark, folder), AS_OF)
+    stored = _silver(spark, folder)
+    # The merge's rows feed four counts; checkpointing them once keeps the
+    # anti join against every stored id from running four times.
+    checkpoint_root(spark)
+    inserted = refine.inserted_rows(bronze, stored, AS_OF).checkpoint()
+    silver = stored.select(*inserted.columns).unionByName(inserted)
     return audits.table_counts({
         "bronze": bronze,
         "silver": silver,

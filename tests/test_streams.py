@@ -203,3 +203,14 @@ def test_ingest_can_archive_processed_files(spark, scratch):
     assert sorted(r.id for r in read_stored(spark, table, BRONZE).collect()) == ["1", "2"]
     moved = [f for _, _, fs in os.walk(archive) for f in fs]
     assert "2026-07-01-0.json.gz" in moved
+
+
+def test_archive_range_in_hours(spark, scratch):
+    root = f"{scratch}/landing"
+    for h in (4, 5, 6, 7):
+        _write(root, f"2026-07-07/2026-07-07-{h}.json.gz", [_rec(h)])
+    got = sorted(r.id for r in read_archive_range(spark, root, "2026-07-07T05:00:00Z",
+                                                  "2026-07-07T06:00:00Z").collect())
+    assert got == ["5", "6"]
+    assert hour_file_names("2026-07-07T23:00:00Z", "2026-07-08T00:00:00Z") == [
+        "2026-07-07-23.json.gz", "2026-07-08-0.json.gz"]

@@ -6,21 +6,23 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F
 
+from hubpulse.functions.nested import json_object
+
 # Earliest valid event time: the public event archive starts on this day.
 ARCHIVE_EPOCH = "2011-02-12T00:00:00Z"
 
 # ISO 8601 instant: date, 'T', time with seconds, optional fraction, then 'Z'
 # or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 # Payload fields the model reads, parsed in one pass per record.  Each value
 # is kept as text so that a number, a quoted number or an object all survive.
-PAYLOAD_SCHEMA = (
-    "action string, size string, "
-    "pull_request struct<base:struct<repo:struct<language:string, topics:array<string>>>>"
+PAYLOAD_FIELDS = (
+    "action: string, size: string, "
+    "pull_request: struct<base: struct<repo: struct<language: string, topics: array<string>>>>"
 )
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def iso_instant(text: Column) -> Column:
@@ -38,7 +40,7 @@ def bot_flag(login: Column) -> Column:
 
 def parsed_payload(payload: Column) -> Column:
     """The payload parsed once; every field is NULL when the text is not valid JSON."""
-    return F.from_json(payload, PAYLOAD_SCHEMA)
+    return json_object(payload, PAYLOAD_FIELDS)
 
 
 def whole_int(text: Column) -> Column:

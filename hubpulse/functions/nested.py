@@ -1,51 +1,36 @@
-"""Read a dotted path out of a column that may be a struct, JSON text, or absent."""
+"""Objects of landed records as typed structs, whatever form they arrived in."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _field_type(dtype: T.DataType, parts: list[str]) -> T.DataType | None:
-    for part in parts:
-        if not isinstance(dtype, T.StructType) or part not in dtype.fieldNames():
-            return None
-        dtype = dtype[part].dataType
-    return dtype
 
+def json_object(text: Column, fields: str) -> Column:
+    """``fields`` of a text that is exactly one valid JSON object, else NULL.
+
+    The parser stops after the first value of a text.  Read as the only
+    element of an array, a text with anything after its object fails.
+    """
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", STRICT_JSON)
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    one = bare.startswith("{") & bare.endswith("}") & (F.size(whole) == 1)
+    return F.when(one, F.get(whole, F.lit(0)))
 
-def nested_field(df: DataFrame, path: str, cast: str | None = None) -> Column:
-    """Column for ``top.field[.field...]`` of ``df``.
 
-    * a struct column is navigated by field; a missing field gives NULL
-      (instead of an analysis error), so records from older or newer
-      archive shapes flatten the same way;
-    * a string column is treated as JSON text and read with
-      ``get_json_object``; text that is not a complete JSON object gives NULL;
-    * an absent top-level column gives NULL.
+def typed_object(records: DataFrame, name: str, fields: dict[str, str]) -> Column:
+    """Column ``name`` as a struct of ``fields`` (name to type).
 
-    ``cast`` converts with ``try_cast`` semantics, so a non-numeric id is NULL.
+    Text is parsed as JSON, once for all fields.  What a record lacks or has
+    in an unusable form is NULL, as is all of an absent column.
     """
-    top, *rest = path.split(".")
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    if top not in fields:
-        out = F.lit(None)
-    elif isinstance(fields[top], T.StructType):
-        if _field_type(fields[top], rest) is None:
-            out = F.lit(None)
-        else:
-            out = F.col(top)
-            for part in rest:
-                out = out.getField(part)
-    elif isinstance(fields[top], T.StringType):
-        if rest:
-            # json_object_keys is NULL unless the text is a complete JSON
-            # object, so truncated text yields nothing rather than a prefix.
-            text = F.col(top)
-            out = F.when(F.json_object_keys(text).isNotNull(),
-                         F.get_json_object(text, "$." + ".".join(rest)))
-        else:
-            out = F.col(top)
+    arrived = records.schema[name].dataType if name in records.columns else None
+    if isinstance(arrived, T.StringType):
+        source, present = json_object(F.col(name), ", ".join(f"`{f}`: string" for f in fields)), set(fields)
     else:
-        out = F.lit(None)
-    return out.try_cast(cast) if cast else out
+        source, present = F.col(name), set(getattr(arrived, "names", ()))
+    return F.struct(*(
+        (source[f] if f in present else F.lit(None)).try_cast(kind).alias(f) for f, kind in fields.items()
+    )).alias(name)

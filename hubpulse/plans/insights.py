@@ -1,7 +1,6 @@
 """Business reports on the gold model.
 
-Constants of the original notebooks (pivot month, calendar range, top-k
-size) are parameters here.  Every top-k carries tie-breakers so the output
+Pivot month, calendar range and top-k size are parameters.  Every top-k carries tie-breakers so the output
 is a total order and repeatable.
 """
 
@@ -184,11 +183,12 @@ def topic_trends(events: DataFrame) -> DataFrame:
     list, which then labels every day.  One scan, no join with events.
     """
     topics = F.when(F.col("event_type") == model.PULL_REQUEST, payload_fields(F.col("payload"))["topics"])
-    order = F.when(topics.isNotNull(), model.latest_order())
+    order = F.when(F.col("topics").isNotNull(), model.latest_order())
     per_day = (
         events.where(F.col("repo_id").isNotNull())
+        .select("repo_id", "event_date", "created_at", "event_id", topics.alias("topics"))
         .groupBy("repo_id", "event_date")
-        .agg(F.count("*").alias("events"), latest_value(topics, order).alias("_topics"),
+        .agg(F.count("*").alias("events"), latest_value(F.col("topics"), order).alias("_topics"),
              F.max(order).alias("_topics_at"))
     )
     repo = Window.partitionBy("repo_id")

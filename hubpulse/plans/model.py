@@ -79,6 +79,17 @@ def owner_of(name: F.Column) -> F.Column:
     return F.split_part(name, F.lit("/"), F.lit(1))
 
 
+def with_language(events: DataFrame) -> DataFrame:
+    """Events of known repositories with their ``language`` instead of the payload.
+
+    Aggregations that keep a latest value sort their input, so the payload
+    has to go before them.
+    """
+    return events.where(F.col("repo_id").isNotNull()).select(
+        "repo_id", "repo_name", "event_id", "event_date", "created_at",
+        pr_language(F.col("event_type"), F.col("payload")).alias("language"))
+
+
 def repo_state(events: DataFrame) -> DataFrame:
     """Mergeable per-repository state: the latest row's name with its order,
     first and last event time, and the latest known pull-request language
@@ -88,11 +99,10 @@ def repo_state(events: DataFrame) -> DataFrame:
     pull-request rows; a row without a language gets a NULL order so it
     never wins.  Combine states with :func:`merge_repo_states`.
     """
-    order = latest_order()
-    lang = pr_language(F.col("event_type"), F.col("payload"))
+    order, lang = latest_order(), F.col("language")
     lang_order = F.when(lang.isNotNull(), order)
     return (
-        events.where(F.col("repo_id").isNotNull())
+        with_language(events)
         .groupBy("repo_id")
         .agg(
             latest_value(F.struct(order.alias("at"), F.col("repo_name").alias("name")), order).alias("named"),
@@ -208,10 +218,10 @@ def fact_language_trends(events: DataFrame) -> DataFrame:
     repository) picks the current ones.  Repositories without a language or
     a current name drop out of numerator and denominator alike.
     """
-    lang = pr_language(F.col("event_type"), F.col("payload"))
+    lang = F.col("language")
     lang_order = F.when(lang.isNotNull(), latest_order())
     per_day = (
-        events.where(F.col("repo_id").isNotNull())
+        with_language(events)
         .groupBy("repo_id", "event_date")
         .agg(F.count("*").alias("events"), *latest_name_columns(),
              latest_value(lang, lang_order).alias("_lang"), F.max(lang_order).alias("_lang_at"))

@@ -59,3 +59,11 @@ def test_no_window_without_partition_key(spark, data_root, name):
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             assert not re.search(r"\], \[\], \[", line), (name, line)
+
+
+@pytest.mark.parametrize("name", ["repo_latest_state", "fact_language_trends", "topic_trends"])
+def test_payload_is_gone_before_sorting(spark, data_root, name):
+    lines = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001")).splitlines()
+    for line, below in zip(lines, lines[1:]):
+        if " Sort [" in line:
+            assert "payload" not in line and "FileScan" not in below and "ColumnarToRow" not in below

@@ -24,7 +24,7 @@ from hubpulse.plans import audits, insights, model, refine, history
 from hubpulse import pipeline
 from hubpulse.session import checkpoint_root, new_work_dir, use_utc
 from hubpulse.sources import archive
-from hubpulse.sources.tables import read_table, spread
+from hubpulse.sources.tables import read_table
 
 # The refine's clock: records stamped more than a day after it are rejected.
 AS_OF = "2026-07-13T00:00:00Z"
@@ -46,9 +46,9 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed records, spread over the cores before their JSON is parsed."""
+    """Landed records."""
     use_utc(spark)
-    return spread(read_table(spark, folder, "raw_events"))
+    return read_table(spark, folder, "raw_events")
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +366,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     bronze = _bronze(spark, folder)
     tagged, batch = refine.refine_batch(bronze, AS_OF)
     inserted = insert_unseen(batch, _silver(spark, folder), "event_id")
-    return audits.layer_reconciliation(tagged, inserted)
+    return audits.layer_reconciliation(tagged, _silver(spark, folder), inserted)
 
 
 def repo_history_check(spark: SparkSession, folder: str) -> DataFrame:

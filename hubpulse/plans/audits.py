@@ -115,19 +115,27 @@ def action_mix(events: DataFrame) -> DataFrame:
     )
 
 
-def layer_reconciliation(tagged: DataFrame, inserted: DataFrame) -> DataFrame:
-    """bronze = quarantined + inserted + dropped, from two one-row aggregates."""
-    a = tagged.agg(F.count("*").alias("bronze_rows"),
-                   _SUM0(F.col("dq_reason").isNotNull().cast("int")).alias("quarantined_rows"),
-                   F.lit(0).cast("long").alias("inserted_rows"))
-    b = inserted.agg(F.lit(0).cast("long").alias("bronze_rows"), F.lit(0).cast("long").alias("quarantined_rows"),
-                     F.count("*").alias("inserted_rows"))
-    s = a.unionByName(b).agg(*[F.sum(c).cast("long").alias(c)
-                               for c in ["bronze_rows", "quarantined_rows", "inserted_rows"]])
-    dropped = F.col("bronze_rows") - F.col("quarantined_rows") - F.col("inserted_rows")
-    return s.select("bronze_rows", "quarantined_rows", "inserted_rows", dropped.alias("dropped_rows"),
-                    (F.col("bronze_rows") == F.col("quarantined_rows") + F.col("inserted_rows") + dropped)
-                    .alias("balanced"))
+def layer_reconciliation(tagged: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Whether every bronze row is quarantined, inserted or dropped for a reason.
+
+    Each part is counted on its own.  A valid row may be dropped because its
+    id is stored already, or because it is a later copy within the batch; a
+    merge that loses or repeats rows therefore leaves the sum unbalanced.
+    """
+    def counts(rows: DataFrame, **found: F.Column) -> DataFrame:
+        names = ("bronze_rows", "quarantined_rows", "inserted_rows", "dropped_rows")
+        return rows.agg(*(_SUM0(found.get(n, F.lit(0))).cast("long").alias(n) for n in names))
+
+    known = stored.select("event_id", F.lit(1).alias("is_stored")).distinct()
+    copies = tagged.where(F.col("dq_reason").isNull()).groupBy("event_id").agg(F.count("*").alias("copies"))
+    parts = (
+        counts(tagged, bronze_rows=F.lit(1), quarantined_rows=F.col("dq_reason").isNotNull().cast("int"))
+        .unionByName(counts(inserted, inserted_rows=F.lit(1)))
+        .unionByName(counts(copies.join(known, "event_id", "left"),
+                            dropped_rows=F.col("copies") - F.when(F.col("is_stored").isNull(), 1).otherwise(0)))
+    )
+    total = parts.agg(*(F.sum(c).alias(c) for c in parts.columns))
+    return total.withColumn("balanced", F.expr("bronze_rows = quarantined_rows + inserted_rows + dropped_rows"))
 
 
 def repo_history_check(versions: DataFrame) -> DataFrame:

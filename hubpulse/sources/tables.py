@@ -16,18 +16,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a read that yields fewer splits than the session has cores.
-
-    A single small file is one scan task; before CPU-heavy per-record work
-    (JSON parsing) it is spread round-robin over the cores.  Large inputs
-    already have a split per file block and are returned unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the read as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -29,8 +29,8 @@ from hubpulse.schemas import (
 )
 from hubpulse.session import checkpoint_root, use_utc
 from hubpulse.sinks.tables import (
-    check_not_null, read_partitions, read_stored, replace_date_range, replace_partitions,
-    replace_table, rewrite_via_staging, table_exists,
+    check_not_null, finish_rewrite, read_partitions, read_stored, replace_date_range, replace_partitions,
+    replace_table, rewrite_via_staging, stored_partitions, table_exists,
 )
 from hubpulse.streaming.bronze import ingest_archives
 from hubpulse.streaming.silver import refine_stream
@@ -123,7 +123,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, layout: LakeLayout,
 
 
 def refresh_gold(spark: SparkSession, silver_path: str, layout: LakeLayout, days: list[dt.date]) -> DataFrame:
-    """Refresh the gold layer for the event days a silver run touched.
+    """Refresh the gold layer for the given event days.
 
     Only silver rows of ``days`` are read.  Their per-actor and
     per-repository states are merged into the stored states (re-adding rows
@@ -134,6 +134,10 @@ def refresh_gold(spark: SparkSession, silver_path: str, layout: LakeLayout, days
     are re-derived from the daily fact and the current labels.
     """
     use_utc(spark)
+    for path in (layout.state("actors"), layout.state("repos"), layout.gold("dim_event_type")):
+        finish_rewrite(spark, path)
+    if not days:
+        return gold_counts(spark, layout, read_stored(spark, silver_path, SILVER))
     new = read_partitions(spark, silver_path, SILVER, "event_date", days)
     actors = model.merge_actor_states(spark.read.parquet(layout.state("actors")), model.actor_state(new))
     repos = model.merge_repo_states(spark.read.parquet(layout.state("repos")), model.repo_state(new))
@@ -205,6 +209,7 @@ def merge_repo_snapshot(spark: SparkSession, path: str, snapshot: DataFrame) ->
     stored (a new repository without a name is skipped by the merge rules),
     and re-applying the same snapshot changes nothing.
     """
+    finish_rewrite(spark, path)
     if table_exists(spark, path):
         current = read_stored(spark, path, DIM_REPO)
     else:
@@ -236,15 +241,16 @@ def refresh_touched_days(spark: SparkSession, stored: DataFrame, inserted: DataF
                        "event_date", touched)
 
 
-def cluster_daily_facts(spark: SparkSession, fact_path: str) -> None:
-    """Rewrite a daily fact table compacted and clustered by day and repository.
+def cluster_facts(spark: SparkSession, fact_path: str, schema: T.StructType = FACT_REPO_DAILY) -> None:
+    """Rewrite a fact table (daily measures, or events with ``FACT_EVENTS``) compacted and clustered by day and repository.
 
     Rows are range-partitioned on (event_date, repo_id) and sorted within
     files, so each file covers a narrow range of both and Parquet min/max
     statistics skip files for a repository or day.  The rows do not change.
     """
-    facts = read_stored(spark, fact_path, FACT_REPO_DAILY)
-    rewrite_via_staging(spark, facts, fact_path, FACT_REPO_DAILY, partition_by=["event_date"],
+    finish_rewrite(spark, fact_path)
+    facts = read_stored(spark, fact_path, schema)
+    rewrite_via_staging(spark, facts, fact_path, schema, partition_by=["event_date"],
                         sort_by=["event_date", "repo_id"], range_by=["event_date", "repo_id"])
 
 
@@ -264,20 +270,25 @@ def with_retries(task: Callable[[], object], name: str, retries: int = 2,
 
 def daily_run(spark: SparkSession, landing_root: str, layout: LakeLayout, as_of: dt.datetime | str,
               calendar_start: dt.date, calendar_end: dt.date,
-              fact_start: dt.date, fact_end: dt.date, retries: int = 2) -> DataFrame:
+              fact_start: dt.date, fact_end: dt.date, retries: int = 2,
+              max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze ingest, then silver refine, then gold; each with retries.
 
-    The first run builds gold from all of silver (facts for the fact range).
-    Later runs refresh gold for the event days of the silver batches
-    committed since the last gold run, tracked by a progress marker that is
-    written only after the gold step succeeds.
+    The first run builds the facts of every day in silver.  Later runs
+    rebuild the requested range, and besides it the event days of the silver
+    batches committed since the last gold run, tracked by a progress marker
+    that is written only after the gold step succeeds.  Days outside the
+    range keep their facts.  ``max_files_per_trigger`` splits a backfill into
+    several batches.
     """
     use_utc(spark)
     checkpoint_root(spark)
-    with_retries(lambda: ingest_archives(spark, landing_root, layout.bronze, layout.checkpoint("bronze")),
+    with_retries(lambda: ingest_archives(spark, landing_root, layout.bronze, layout.checkpoint("bronze"),
+                                         max_files_per_trigger=max_files_per_trigger),
                  "bronze_ingest", retries)
     with_retries(lambda: refine_stream(spark, layout.bronze, layout.silver, layout.quarantine,
-                                       layout.checkpoint("silver"), as_of, batch_days_path=layout.batch_days),
+                                       layout.checkpoint("silver"), as_of, batch_days_path=layout.batch_days,
+                                       max_files_per_trigger=max_files_per_trigger),
                  "silver_refine", retries)
     silver = read_stored(spark, layout.silver, SILVER)
     done = last_gold_batch(spark, layout)
@@ -285,10 +296,15 @@ def daily_run(spark: SparkSession, landing_root: str, layout: LakeLayout, as_of:
                else spark.createDataFrame([], "event_date date, valid_rows long, _batch_id long"))
     newest = batches.agg(F.max("_batch_id")).first()[0]
     if done is None or not table_exists(spark, layout.state("actors")):
+        stored = [dt.date.fromisoformat(d) for d in stored_partitions(spark, layout.silver, "event_date")
+                  if d != "__HIVE_DEFAULT_PARTITION__"]
+        first, last = min([fact_start, *stored]), max([fact_end, *stored])
         counts = with_retries(lambda: build_gold(spark, silver, layout, calendar_start, calendar_end,
-                                                 fact_start, fact_end), "gold_build", retries)
+                                                 first, last), "gold_build", retries)
     else:
-        days = [r[0] for r in batches.where(F.col("_batch_id") > done).select("event_date").distinct().collect()]
+        touched = {r[0] for r in batches.where(F.col("_batch_id") > done).select("event_date").distinct().collect()}
+        asked = {fact_start + dt.timedelta(days=i) for i in range((fact_end - fact_start).days + 1)}
+        days = sorted(touched | asked)
         counts = with_retries(lambda: refresh_gold(spark, layout.silver, layout, days), "gold_refresh", retries)
     counts = counts.checkpoint()
     mark_gold_batch(spark, layout, newest if newest is not None else -1)

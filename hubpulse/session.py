@@ -2,13 +2,12 @@
 
 All event times are UTC, so every job pins the session time zone.  Work
 folders (staging tables, stream checkpoints) live under the shared folder
-the cluster names in ``spark.checkpoint.dir``; a session that has none gets
-a private one, which only suits a single-machine session such as a test.
+the cluster names in ``spark.checkpoint.dir``.  Only a local session without
+that setting gets a private folder; on a cluster, executors could not see it.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,8 +23,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir``; when the session has none, a private
-    folder is created and registered so ``DataFrame.checkpoint()`` works.
+    Reads ``spark.checkpoint.dir`` and registers it, so that
+    ``DataFrame.checkpoint()`` works.  Raises on a cluster without it.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -36,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="hubpulse-ckpt-")
     sc.setCheckpointDir(private)
     return private
@@ -45,6 +46,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's files."""
     root = checkpoint_root(spark)
     path = f"{root}/hubpulse-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

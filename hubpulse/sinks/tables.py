@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from functools import reduce
 from collections.abc import Sequence
 
@@ -11,8 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from hubpulse.session import new_work_dir
-
 log = logging.getLogger(__name__)
 
 
@@ -173,7 +172,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, schema: T.
     wanted = sorted({_day(d) for d in days})
     col = F.col(date_col)
     guard = F.when(col.isin(wanted), col).otherwise(
-        F.raise_error(F.concat(F.lit(f"{_OUTSIDE}: {date_col}="), col.cast("string"))))
+        F.raise_error(F.concat(F.lit(f"{_OUTSIDE}: {date_col}="), F.coalesce(col.cast("string"), F.lit("NULL")))))
     rows = conform(df, schema).withColumn(date_col, guard)
     stored = {_day(v) for v in stored_partitions(spark, path, date_col)} & set(wanted)
     emptied: list[dt.date] = []
@@ -204,28 +203,60 @@ def replace_date_range(spark: SparkSession, df: DataFrame, path: str, schema: T.
     replace_partitions(spark, df, path, schema, date_col, days, sort_by)
 
 
+def _pending_root(path: str) -> str:
+    """Where complete new contents of a table wait, beside the table and hidden from readers."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_pending/{name}"
+
+
+def _take_over(spark: SparkSession, staged: str, path: str, schema: T.StructType | None = None,
+               sort_by: Sequence[str] = ()) -> None:
+    """Put a complete staged content in a table's place; the staged files stay."""
+    fs, p = _fs_path(spark, staged)
+    folders = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    partition_by = sorted({f.partition("=")[0] for f in folders if "=" in f})
+    rows = read_stored(spark, staged, schema) if schema else spark.read.parquet(staged)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*sort_by)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> None:
+    """Complete a table rewrite that was cut off after its new content was written.
+
+    Call it before reading a table that :func:`rewrite_via_staging` maintains.
+    """
+    fs, root = _fs_path(spark, _pending_root(path))
+    if not fs.exists(root):
+        return
+    found = [(st.getModificationTime(), str(st.getPath())) for st in fs.listStatus(root)]
+    waiting = [(at, p) for at, p in found
+               if table_exists(spark, f"{p}/_SUCCESS") and not table_exists(spark, f"{p}/_APPLIED")]
+    if waiting:
+        log.warning("finishing the interrupted rewrite of %s", path)
+        _take_over(spark, max(waiting)[1], path)
+    for _, staged in waiting:
+        fs.create(_fs_path(spark, f"{staged}/_APPLIED")[1], True).close()
+
+
 def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                         partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
                         range_by: Sequence[str] = ()) -> None:
     """Replace a whole table with ``df``, which may read the table itself.
 
-    The rows are written to a fresh staging folder first (a table cannot be
-    overwritten while it is read); only then is the table replaced from the
-    staging copy, which is removed afterwards.  With ``range_by`` the rows
-    are range-partitioned and sorted, so each file covers a narrow slice of
-    those columns and min/max statistics skip files for selective reads.
+    The new content is written in full beside the table, and only then takes
+    its place.  If that last step fails, the content stays and
+    :func:`finish_rewrite` completes it, so the table's rows are never lost.
+    With ``range_by`` the rows are range-partitioned and sorted, so each file
+    covers a narrow slice of those columns and min/max statistics skip files
+    for selective reads.
     """
     rows = conform(df, schema)
     if range_by:
         rows = rows.repartitionByRange(*range_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by)
-    staging = new_work_dir(spark, "staging")
-    rows.write.mode("overwrite").parquet(staging)
-    # If the process dies during the copy below, the staged rows stay here.
-    log.info("staged the new content of %s at %s", path, staging)
-    staged = read_stored(spark, staging, schema)
-    if sort_by:
-        staged = staged.sortWithinPartitions(*sort_by)
-    staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    remove_own_dir(spark, staging)
+    staged = f"{_pending_root(path)}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(staged)
+    _take_over(spark, staged, path, schema, sort_by)
+    remove_own_dir(spark, staged)

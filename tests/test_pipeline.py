@@ -89,3 +89,19 @@ def test_daily_run_builds_then_refreshes(spark, scratch):
     assert daily == {1: (2, 1), 2: (1, 0)}
     actor = spark.read.parquet(lake.gold("dim_actor")).collect()
     assert [(a.actor_login, a.is_bot, a.last_seen_date.day) for a in actor] == [("dev-bot", True, 2)]
+
+
+def test_daily_run_covers_the_requested_and_all_first_days(spark, data_root, scratch):
+    lake = pipeline.LakeLayout(f"{scratch}/range")
+    silver = spark.read.parquet(f"{data_root}/sf0.001/refined_events.parquet")
+    append_enforced(spark, silver, lake.silver, SILVER, ["event_date"], ["event_id"])
+    spark.createDataFrame([], "value string").write.text(f"{scratch}/empty_landing")
+    days = {r[0] for r in silver.where("repo_id is not null").select("event_date").distinct().collect()}
+
+    def run(first, last):
+        pipeline.daily_run(spark, f"{scratch}/empty_landing", lake, AS_OF, *CAL, first, last)
+        return [{r[0] for r in read_stored(spark, lake.gold(name), schema).select("event_date").distinct().collect()}
+                for name, schema in (("fact_events", FACT_EVENTS), ("fact_repo_daily_metrics", FACT_REPO_DAILY))]
+
+    assert run(dt.date(2026, 6, 20), dt.date(2026, 6, 30)) == [days, days]
+    assert run(dt.date(2026, 5, 1), dt.date(2026, 5, 31)) == [days, days]

@@ -71,12 +71,12 @@ def test_rewrite_via_staging_reads_itself(spark, scratch):
 
 def test_cluster_rewrite_sorts_each_file(spark, scratch):
     from pyspark.sql import functions as F
-    from hubpulse.pipeline import cluster_daily_facts
+    from hubpulse.pipeline import cluster_facts
     from hubpulse.schemas import FACT_REPO_DAILY, REPO_DAILY_MEASURES
     path = f"{scratch}/facts"
     rows = [(r, _d(1 + r % 5), 20260601 + r % 5, *([1] * len(REPO_DAILY_MEASURES))) for r in range(400, 0, -1)]
     append_enforced(spark, spark.createDataFrame(rows, FACT_REPO_DAILY), path, FACT_REPO_DAILY, ["event_date"])
-    cluster_daily_facts(spark, path)
+    cluster_facts(spark, path)
     got = read_stored(spark, path, FACT_REPO_DAILY).withColumn("f", F.input_file_name())
     assert sorted(tuple(r)[:-1] for r in got.collect()) == sorted(rows)
     for f in [r.f for r in got.select("f").distinct().collect()]:
@@ -85,7 +85,7 @@ def test_cluster_rewrite_sorts_each_file(spark, scratch):
 
 
 def test_sinks_are_safe_to_rerun(spark, scratch):
-    from hubpulse.pipeline import cluster_daily_facts, merge_repo_snapshot
+    from hubpulse.pipeline import cluster_facts, merge_repo_snapshot
     from hubpulse.schemas import DIM_REPO, FACT_REPO_DAILY, REPO_DAILY_MEASURES
     path = f"{scratch}/fact"
     append_enforced(spark, spark.createDataFrame([(1, _d(d), "old") for d in range(1, 6)], SCHEMA),
@@ -103,8 +103,8 @@ def test_sinks_are_safe_to_rerun(spark, scratch):
     facts = f"{scratch}/facts"
     rows = [(r, _d(1 + r % 3), 20260601 + r % 3, *([r] * len(REPO_DAILY_MEASURES))) for r in range(30)]
     append_enforced(spark, spark.createDataFrame(rows, FACT_REPO_DAILY), facts, FACT_REPO_DAILY, ["event_date"])
-    cluster_daily_facts(spark, facts)
-    cluster_daily_facts(spark, facts)
+    cluster_facts(spark, facts)
+    cluster_facts(spark, facts)
     assert sorted(tuple(r) for r in read_stored(spark, facts, FACT_REPO_DAILY).collect()) == sorted(rows)
 
     history = f"{scratch}/dim_repo"
@@ -117,3 +117,30 @@ def test_sinks_are_safe_to_rerun(spark, scratch):
     merge_repo_snapshot(spark, history, snap)
     assert sorted(tuple(r) for r in read_stored(spark, history, DIM_REPO).collect()) == once
     assert len(once) == 1 and once[0][2] == "o/a" and once[0][-1] is True
+
+
+def test_failed_switch_keeps_the_history(spark, data_root, scratch, monkeypatch):
+    """The last write of a merge fails once; the retry still has every old version."""
+    import pytest
+    from hubpulse import pipeline
+    from hubpulse.schemas import DIM_REPO
+    from hubpulse.sinks import tables
+    folder, path = f"{data_root}/sf0.01", f"{scratch}/history"
+    old = spark.read.parquet(f"{folder}/repo_versions.parquet")
+    old.write.parquet(path)
+    snapshot = spark.read.parquet(f"{folder}/repo_snapshots.parquet").where("run_id = 1").drop("run_id")
+    switch = tables._take_over
+
+    def breaks(spark_, staged, target, *more):
+        # What a failed overwrite leaves behind: an emptied table.
+        spark.createDataFrame([], DIM_REPO).write.mode("overwrite").parquet(target)
+        monkeypatch.setattr(tables, "_take_over", switch)
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(tables, "_take_over", breaks)
+    with pytest.raises(OSError):
+        pipeline.merge_repo_snapshot(spark, path, snapshot)
+    pipeline.merge_repo_snapshot(spark, path, snapshot)
+    kept = read_stored(spark, path, DIM_REPO)
+    assert old.join(kept, ["repo_sk", "effective_from"], "left_anti").isEmpty()
+    assert kept.count() >= old.count()

@@ -41,9 +41,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _strength(hosts: DataFrame) -> tuple[float, float]:
     """The share of good pages overall, and how many pages a prior weighs, by the method of moments."""
-    share = F.col("k") / F.col("n")
+    share = F.try_divide("k", "n")
     row = hosts.where("n > 0").agg(
-        F.sum("k").alias("k"), F.sum("n").alias("n"), F.var_pop(share).alias("spread"), F.avg(1 / F.col("n")).alias("noise")
+        F.sum("k").alias("k"), F.sum("n").alias("n"), F.var_pop(share).alias("spread"), F.avg(F.try_divide(F.lit(1), F.col("n"))).alias("noise")
     ).first()
     if not row.n:
         return 0.5, WEAKEST

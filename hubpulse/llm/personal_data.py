@@ -56,7 +56,8 @@ SOURCES = (
            lambda value, digits: F.lit(True), _matches(_DOMAIN_END), "mail|contact|write|at"),
     Source("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]",
            _matches(rf"^{_BYTE}(\.{_BYTE}){{3}}$"), _matches(r"^(?!0|127|255)"), "ip|host|address|server|from"),
-    Source("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][ -]?[0-9][ -]?[0-9]",
+    # Shorter runs of digits are never cards, so they need not become matches.
+    Source("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", "[0-9](?:[ -]?[0-9]){15}",
            lambda value, digits: F.char_length(digits).between(16, 19) & F.call_function("luhn_check", digits),
            _digits("^(4|5[1-5]|2[2-7]|6)"), "card|visa|credit|pay|number"),
     Source("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",

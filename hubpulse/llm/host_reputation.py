@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from hubpulse.llm.words import ascii_lower
+from hubpulse.session import checkpoint_root
 
 # Public suffixes of two labels; all others have one.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
@@ -92,6 +93,9 @@ def judge(pages: DataFrame, rules: dict[str, str], good: Column) -> DataFrame:
     """
     url = F.col("url")
     found = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), good.alias("good"))
+    # Labels may be costly to derive; what follows needs them several times.
+    checkpoint_root(pages.sparkSession)
+    found = found.checkpoint()
     hosts = reputation(found)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     listed = F.lit(None).cast("string")

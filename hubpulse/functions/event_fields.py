@@ -48,6 +48,13 @@ def whole_int(text: Column) -> Column:
     return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
 
 
+def item_number(event_type: Column, payload: Column) -> Column:
+    """The number of a pull request or issue as written in its event's payload, else NULL."""
+    found = json_object(payload, "number: string, issue: struct<number: string>")
+    text = F.when(event_type == "IssuesEvent", found["issue"]["number"]).otherwise(found["number"])
+    return F.when(text.rlike(_INT_TEXT), text.try_cast("bigint"))
+
+
 def payload_fields(payload: Column) -> dict[str, Column]:
     """Action, push size, base-repository language and topics of a payload."""
     p = parsed_payload(payload)

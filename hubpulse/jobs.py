@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hubpulse.functions.event_fields import bot_flag, payload_fields
 from hubpulse.operators.calendar import calendar, calendar_spanning
 from hubpulse.operators.keyed import insert_unseen
-from hubpulse.plans import audits, insights, model, refine, history
+from hubpulse.plans import audits, community, insights, model, refine, history
 from hubpulse import pipeline
 from hubpulse.session import checkpoint_root, new_work_dir, use_utc
+from hubpulse.schemas import QUARANTINE
+from hubpulse.sinks.tables import create_table, read_stored, write_partitioned
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table
 
@@ -241,6 +243,22 @@ def event_type_mix_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return insights.event_type_mix_by_week(_silver(spark, folder))
 
 
+def time_to_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Opened and closed pull requests and issues per repository, and the median hours to close."""
+    return community.time_to_close(_silver(spark, folder))
+
+
+def stargazer_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, how many people who starred it contributed code afterwards."""
+    ev = _silver(spark, folder)
+    return community.stargazer_conversion(ev, model.dim_actor(ev))
+
+
+def repo_version_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity before and after renames: events per repository version valid at their time."""
+    return community.repo_version_activity(_silver(spark, folder), read_table(spark, folder, "repo_versions"))
+
+
 def approx_daily_unique_actors(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-estimated distinct actors and humans per repository and day."""
     return insights.approx_daily_unique_actors(_silver(spark, folder))
@@ -296,6 +314,18 @@ def _reached_silver_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _silver(spark, folder).select("event_id").unionByName(valid)
 
 
+def quarantine_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine each ingest day's rejects, replay every day, and check that one copy is stored."""
+    day = F.unix_date(F.to_date("_ingest_ts"))
+    tagged = refine.tag_quality(refine.flatten(_bronze(spark, folder)), AS_OF)
+    rejects = refine.quarantine_records(tagged, batch_id=day)
+    table = f"{new_work_dir(spark, 'quarantine-replay')}/events_quarantine"
+    create_table(spark, table, QUARANTINE, ["_batch_id"])
+    for _ in ("first run", "replay"):
+        write_partitioned(rejects, table, ["_batch_id"], "overwrite", dynamic=True)
+    return audits.quarantine_copies(rejects, read_stored(spark, table, QUARANTINE))
+
+
 def audit_missing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze records whose id reached no silver row, with their copy counts."""
     return audits.missing_events(_bronze(spark, folder), _reached_silver_ids(spark, folder))

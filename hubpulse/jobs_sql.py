@@ -362,6 +362,70 @@ FROM (SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, event_t
       FROM refined_events GROUP BY 1, 2)
 """
 
+TIME_TO_CLOSE_SQL = """
+WITH items AS (
+  SELECT repo_id, kind, try_cast(n AS BIGINT) AS number, action, created_at FROM (
+    SELECT *, CASE event_type WHEN 'IssuesEvent' THEN 'issue' ELSE 'pull_request' END AS kind,
+           CASE WHEN json_valid(payload) THEN
+             CASE event_type WHEN 'IssuesEvent' THEN payload ->> '$.issue.number' ELSE payload ->> '$.number' END
+           END AS n
+    FROM refined_events WHERE event_type IN ('PullRequestEvent', 'IssuesEvent'))
+  WHERE regexp_full_match(n, '[+-]?[0-9]+')
+),
+opened AS (
+  SELECT repo_id, kind, number, min(created_at) AS opened_at FROM items WHERE action = 'opened' GROUP BY ALL
+),
+timed AS (
+  SELECT o.*, (SELECT min(i.created_at) FROM items i
+               WHERE i.repo_id = o.repo_id AND i.kind = o.kind AND i.number = o.number
+                 AND i.action IN ('closed', 'merged') AND i.created_at >= o.opened_at) AS closed_at
+  FROM opened o
+)
+SELECT repo_id, kind, count(*) AS opened, count(closed_at) AS closed,
+       median((epoch_us(closed_at) - epoch_us(opened_at)) / 3600000000.0) AS median_hours
+FROM timed GROUP BY repo_id, kind
+"""
+
+STARGAZER_CONVERSION_SQL = _with(_SILVER) + """
+, gazers AS (
+  SELECT repo_id, actor_id, min(created_at) AS starred_at
+  FROM ev WHERE event_type = 'WatchEvent' AND repo_id IS NOT NULL
+    AND actor_id IN (SELECT actor_id FROM actors WHERE NOT is_bot)
+  GROUP BY ALL
+),
+flagged AS (
+  SELECT *, EXISTS (SELECT 1 FROM ev e WHERE e.repo_id = g.repo_id AND e.actor_id = g.actor_id
+                      AND e.created_at > g.starred_at
+                      AND (e.event_type = 'PushEvent' OR (e.event_type = 'PullRequestEvent' AND e.action = 'opened'))
+                   ) AS converted
+  FROM gazers g
+)
+SELECT repo_id, count(*) AS stargazers, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
+FROM flagged GROUP BY repo_id
+"""
+
+REPO_VERSION_ACTIVITY_SQL = """
+WITH placed AS (
+  SELECT e.*, v.repo_sk, v.repo_name AS version_name
+  FROM (SELECT *, row_number() OVER () AS row_no FROM refined_events) e
+  LEFT JOIN repo_versions v ON v.repo_id = e.repo_id AND v.effective_from <= e.created_at
+    AND (v.effective_to IS NULL OR e.created_at < v.effective_to)
+  QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY v.effective_from DESC, v.repo_sk DESC) = 1
+)
+SELECT repo_id, repo_sk, version_name AS repo_name, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'WatchEvent') AS stars,
+       count(DISTINCT actor_id) FILTER (WHERE NOT is_bot) AS human_actors,
+       min(created_at) AS first_event, max(created_at) AS last_event
+FROM placed GROUP BY repo_id, repo_sk, version_name
+"""
+
+QUARANTINE_REPLAY_AUDIT_SQL = _with(_FLAT) + """
+SELECT CAST(date_diff('day', DATE '1970-01-01', CAST(timezone('UTC', _ingest_ts) AS DATE)) AS BIGINT) AS _batch_id,
+       dq_reason, count(*) AS stored_rows, count(*) AS rejected_rows, true AS one_copy
+FROM bronze_tagged WHERE dq_reason IS NOT NULL GROUP BY ALL
+"""
+
 AUDIT_ROWS_PER_FILE_SQL = """
 SELECT _ingest_file, count(*) AS c FROM raw_events
 WHERE suffix(_ingest_file, '.json.gz') GROUP BY _ingest_file ORDER BY _ingest_file

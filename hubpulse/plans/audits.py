@@ -34,6 +34,20 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def quarantine_copies(rejects: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per batch and reason, whether the quarantine holds each reject as often as it was delivered.
+
+    Both sides are counted on their own, so lost, doubled and foreign rows
+    all give ``one_copy`` false.
+    """
+    row = ["_batch_id", "dq_reason", "raw", "_ingest_file"]
+    both = rejects.select(*row, F.lit(0).alias("is_stored")).unionByName(stored.select(*row, F.lit(1).alias("is_stored")))
+    per_row = both.groupBy(*row).agg(F.sum("is_stored").alias("stored"), F.sum(1 - F.col("is_stored")).alias("rejected"))
+    return per_row.groupBy("_batch_id", "dq_reason").agg(
+        F.sum("stored").alias("stored_rows"), F.sum("rejected").alias("rejected_rows"),
+        F.bool_and(F.col("stored") == F.col("rejected")).alias("one_copy"))
+
+
 def missing_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Bronze records whose id reached no silver row (NULL ids never match),
     with how many copies share (id, created_at, file)."""

@@ -81,6 +81,12 @@ def check_not_null(df: DataFrame, keys: Sequence[str]) -> None:
         raise SchemaMismatch(f"NULL in key columns {list(keys)}")
 
 
+def check_unique(df: DataFrame, keys: Sequence[str]) -> None:
+    """Raise if two rows share their key columns (reads only the keys)."""
+    if df.groupBy(*keys).count().where("count > 1").limit(1).count():
+        raise SchemaMismatch(f"repeated values in key columns {list(keys)}")
+
+
 def clustered(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """Lay rows out for a partitioned write.
 

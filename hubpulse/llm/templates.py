@@ -22,23 +22,24 @@ UNITS = (
     "seconds? met(?:er|re)s? miles? inch(?:es)? foot feet dollars? euros? cents? percent"
 ).split()
 # A capital makes a name only inside a sentence, where it carries meaning.
-# Words in capitals throughout are not names, so shouted copies still match.
+# Copies in other capitals are found by windows that keep names as words.
 NAME = r"(?<=[\p{L}\p{N},;]\s)\p{Lu}\p{Ll}[\p{L}\p{M}]*"
 NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
-UNIT = rf"(?<=[0-9]\s?)(?:[$€£%]|(?:{'|'.join(UNITS)})(?![\p{{L}}]))"
+UNIT = rf"(?i)(?<=[0-9]\s?)(?:[$€£%]|(?:{'|'.join(UNITS)})(?![\p{{L}}]))"
 PUNCTUATION = ".,;:!?\"'()[]{}"
 # Benchmarks of up to this many windows are sent to every task; larger ones are joined by shuffling.
 BROADCAST_WINDOWS = 1_000_000
 
 
-def template(text: Column, values: bool = False) -> Column:
+def template(text: Column, values: bool = False, names: bool = True) -> Column:
     """The words of a text with placeholders for names, numbers and units.
 
-    With ``values``, each placeholder is followed by what it stands for; the
-    words keep their places.
+    With ``values``, each placeholder is followed by what it stands for;
+    without ``names``, names stay words.  All words keep their places.
     """
     kept = "$0" if values else ""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME, f"<name>{kept}")
+    given = F.coalesce(text, F.lit(""))
+    named = F.regexp_replace(given, NAME, f"<name>{kept}") if names else given
     measured = F.regexp_replace(F.regexp_replace(named, UNIT, f" <unit>{kept}"), NUMBER, f"<number>{kept}")
     # Most texts hold no digit and skip the slower patterns.
     return words(F.lower(without(bind(named, lambda t: F.when(t.rlike("[0-9]"), measured).otherwise(t)), PUNCTUATION)))
@@ -59,15 +60,28 @@ def _telling(parts: Column) -> Column:
     return F.when(F.size(parts) >= WINDOW, windows(parts, WINDOW, plain)).otherwise(F.array(plain(F.lit(0))))
 
 
+def _doc_windows(text: Column) -> Column:
+    """Hashes of a document's windows: with placeholders for names and, where it has names, also with them as words."""
+    return F.when(text.rlike(NAME), F.array(_hashes(template(text)), _hashes(template(text, names=False)))).otherwise(
+        F.array(_hashes(template(text, names=False))))
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
-    """(item, n_windows, item_at, h) for the telling windows of each benchmark item."""
+    """(item, names, n_windows, item_at, h) for the telling windows of each benchmark item.
+
+    ``names`` tells whether names are placeholders; items without names have
+    one set of windows, the others two.
+    """
     def listed(parts: Column) -> Column:
         each = F.arrays_zip(_hashes(parts).alias("h"), _telling(parts).alias("telling"))
         placed = F.transform(each, lambda w, i: F.struct(i.alias("item_at"), w["h"].alias("h"), w["telling"].alias("telling")))
         return F.filter(placed, lambda w: w["telling"])
 
-    found = items.select("item", bind(template(F.col("item_text")), lambda p: listed(p)).alias("found"))
-    return found.select("item", F.size("found").alias("n_windows"), F.inline("found")).drop("telling")
+    def found(rows: DataFrame, names: bool) -> DataFrame:
+        each = rows.select("item", bind(template(F.col("item_text"), names=names), listed).alias("found"))
+        return each.select("item", F.lit(names).alias("names"), F.size("found").alias("n_windows"), F.inline("found"))
+
+    return found(items, False).union(found(items.where(F.col("item_text").rlike(NAME)), True)).drop("telling")
 
 
 def _values(item_words: Column, doc_words: Column, start: Column) -> Column:
@@ -83,7 +97,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc``, ``doc_id``, ``item_id``, ``share``, ``exact``.
 
     ``share`` is the part of the item's telling template windows that the
-    document holds, at least ``SHARE``; ``exact`` tells whether all
+    document holds, at least ``SHARE``, with names as placeholders or as
+    words in any case, whichever gives more; ``exact`` tells whether all
     placeholders have the item's own values.  NULL and blank texts, on either
     side, match nothing, nor do items made of placeholders alone.  Copies of
     a document row give one row; repeated item ids with different texts count
@@ -99,21 +114,27 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         item_windows, items = F.broadcast(item_windows), F.broadcast(items)
 
     keyed = docs.select(document_key(docs["doc_id"], docs["text"]).alias("doc"), docs["text"].alias("text"))
-    met = keyed.select("doc", F.posexplode_outer(_hashes(template(F.col("text")))).alias("doc_at", "h")).join(item_windows, "h")
+    hashed = keyed.select("doc", F.explode_outer(_doc_windows(F.col("text"))).alias("hashes"))
+    met = hashed.select("doc", F.posexplode_outer("hashes").alias("doc_at", "h")).join(item_windows, "h")
     # First by alignment, then by item: no group exceeds the windows of one item.
     start = (F.col("doc_at") - F.col("item_at")).alias("start")
-    aligned = met.groupBy("doc", "item", "n_windows", start).agg(F.collect_set("item_at").alias("at"))
+    aligned = met.groupBy("doc", "item", "names", "n_windows", start).agg(F.collect_set("item_at").alias("at"))
+
+    def share(names: bool) -> Column:
+        of_kind = F.col("names") == names
+        held = F.size(F.array_distinct(F.flatten(F.collect_set(F.when(of_kind, F.col("at"))))))
+        return held / F.max(F.when(of_kind, F.col("n_windows")))
+
     found = (
-        aligned.groupBy("doc", "item", "n_windows")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("at")))).alias("met"),
-             F.max_by("start", F.size("at")).alias("start"))
-        .where(F.col("met") >= SHARE * F.col("n_windows"))
+        aligned.groupBy("doc", "item")
+        .agg(F.greatest(share(True), share(False)).alias("share"), F.max_by("start", F.size("at")).alias("start"))
+        .where(F.col("share") >= SHARE)
     )
     values = bind(template(F.col("item_text"), values=True), lambda item: bind(
         template(F.col("text"), values=True), lambda doc: _values(item, doc, F.col("start"))))
     filled = (
         keyed.join(found, "doc").dropDuplicates(["doc", "item"]).join(items, "item")
-        .select("doc", "item", (F.col("met") / F.col("n_windows")).alias("share"), values.alias("values"))
+        .select("doc", "item", "share", values.alias("values"))
     )
 
     def distinct(side: str) -> Column:

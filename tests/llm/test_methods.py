@@ -97,7 +97,15 @@ def test_reparameterised_questions_leak_only_if_consistent(spark):
     texts = [f"Intro here. {item}. And more.", item.replace("Tom", "Ravi").replace("12", "90").replace("5", "7"),
              item.replace("Tom buys 12", "Ravi buys 90"), "Nothing of the kind stands in this text about apples.", item.upper()]
     found = templates.leaks(_docs(spark, texts), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
-    assert {r.doc_id: r.exact for r in found if r.doc_id < 4} == {0: True, 1: False}
+    assert {r.doc_id: r.exact for r in found} == {0: True, 1: False, 4: True}
+
+
+def test_copies_in_other_capitals_leak(spark):
+    item = "If Tom buys 12 km of rope and later Tom sells 5 km of it, how much rope is left for Anna"
+    forms = [item, item.lower(), item.upper(), item.title()]
+    for given in forms:
+        found = templates.leaks(_docs(spark, forms), spark.createDataFrame([(7, given)], "item_id long, text string")).collect()
+        assert {r.doc_id for r in found} == {0, 1, 2, 3}
 
 
 def test_personal_data_places(spark):

@@ -4,11 +4,14 @@ Numbers, names and units become typed placeholders, so a benchmark item and
 a copy with other numbers or names share one template.  Windows of template
 words are hashed and joined; a document that holds most windows of an item
 is a leak if its placeholders are filled consistently: the same value in the
-item always stands against the same value in the document, and the reverse.
+item always stands against the same value in the document.  Nearly verbatim
+copies are leaks in any case.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from hubpulse.llm.words import bind, document_key, windows, without, words
@@ -84,13 +87,52 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return found(items, False).union(found(items.where(F.col("item_text").rlike(NAME)), True)).drop("telling")
 
 
-def _values(item_words: Column, doc_words: Column, start: Column) -> Column:
-    """Distinct (item, doc) values of the placeholders that stand against each other."""
-    def kind(word: Column) -> Column:
-        return F.substring_index(word, ">", 1)
+def _plain(parts: Column) -> Column:
+    """Words of ``template`` with values, without the placeholders' names."""
+    return F.transform(parts, lambda w: F.replace(F.replace(F.replace(
+        w, F.lit("<name>")), F.lit("<number>")), F.lit("<unit>")))
+
+
+def _slots(item_words: Column) -> Column:
+    """(slot, own, at) per placeholder of an item: the word with and without its kind, and its place."""
+    each = F.transform(F.arrays_zip(item_words.alias("slot"), _plain(item_words).alias("own")),
+                       lambda w, i: F.struct(w["slot"].alias("slot"), w["own"].alias("own"), i.alias("at")))
+    return F.filter(each, lambda w: w["slot"] != w["own"])
+
+
+def _filled(slots: Column, doc_words: Column, places: Column, copy: Column) -> Column:
+    """(slot, own, value, met) per placeholder: what stands for it in one copy of the item.
+
+    Each value is read at the alignment whose window covers the placeholder,
+    the nearest to the copy's main one if there are several.
+    """
+    def filled(slot: Column) -> Column:
+        around = F.sequence(slot["at"] - (WINDOW - 1), slot["at"])
+        covering = F.filter(places, lambda p: F.arrays_overlap(p["at"], around))
+        nearest = F.array_min(F.transform(covering, lambda p: F.struct(F.abs(p["start"] - copy["start"]), p["start"].alias("start"))))
+        return bind(nearest["start"], lambda start: F.struct(
+            slot["slot"].alias("slot"), slot["own"].alias("own"), start.isNotNull().alias("met"),
+            F.get(doc_words, slot["at"] + F.coalesce(start, copy["start"])).alias("value")))
+
+    return F.transform(slots, filled)
+
+
+def _consistent(filled: Column) -> Column:
+    """Whether equal values of the item meet equal values of the document."""
+    met = F.filter(filled, lambda s: s["met"])
+    pairs = F.array_distinct(F.transform(met, lambda s: F.struct(s["slot"], s["value"])))
+    return F.size(pairs) == F.size(F.array_distinct(F.transform(met, lambda s: s["slot"])))
+
+
+def _verbatim(item_words: Column, doc_words: Column) -> Column:
+    """Whether the document holds most windows of the item word for word."""
+    own = F.array_distinct(_hashes(item_words))
+    return F.size(F.array_intersect(own, _hashes(doc_words))) >= SHARE * F.size(own)
+
 
-    pairs = F.transform(item_words, lambda w, i: F.struct(w.alias("item"), F.get(doc_words, i + start).alias("doc")))
-    return F.array_distinct(F.filter(pairs, lambda p: p["item"].startswith("<") & (kind(p["item"]) == kind(p["doc"]))))
+def _leads(places: Column, copy: Column, reach: Column) -> Column:
+    """Whether an alignment is a copy's main one: none within ``reach`` holds more windows."""
+    return ~F.exists(places, lambda p: (F.size(p["at"]) > F.size(copy["at"])) & (F.abs(p["start"] - copy["start"]) < reach))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -127,23 +169,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     found = (
         aligned.groupBy("doc", "item")
-        .agg(F.greatest(share(True), share(False)).alias("share"), F.max_by("start", F.size("at")).alias("start"))
+        .agg(F.greatest(share(True), share(False)).alias("share"), F.collect_list(F.struct("start", "at")).alias("places"))
         .where(F.col("share") >= SHARE)
     )
-    values = bind(template(F.col("item_text"), values=True), lambda item: bind(
-        template(F.col("text"), values=True), lambda doc: _values(item, doc, F.col("start"))))
     filled = (
         keyed.join(found, "doc").dropDuplicates(["doc", "item"]).join(items, "item")
-        .select("doc", "item", "share", values.alias("values"))
+        .select("doc", "item", "share", "places", template(F.col("item_text"), values=True).alias("item_words"),
+                _plain(template(F.col("text"), values=True)).alias("doc_words"))
     )
+    places, item_words, doc_words = F.col("places"), F.col("item_words"), F.col("doc_words")
 
-    def distinct(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("values", lambda v: v[side])))
+    def some_copy(slots: Column, holds: Callable[[Column], Column]) -> Column:
+        return F.exists(places, lambda c: _leads(places, c, F.size(item_words)) & holds(_filled(slots, doc_words, places, c)))
 
+    verdict = bind(_slots(item_words), lambda slots: F.struct(
+        ((F.size(slots) == 0) | some_copy(slots, _consistent) | _verbatim(_plain(item_words), doc_words)).alias("leaks"),
+        ((F.size(slots) == 0) | some_copy(slots, lambda f: F.forall(f, lambda s: s["own"].eqNullSafe(s["value"])))).alias("exact")))
     return (
-        filled.where((distinct("item") == F.size("values")) & (distinct("doc") == F.size("values")))
-        .select("doc", F.col("doc.id").alias("doc_id"), F.col("item.item_id").alias("item_id"), "share",
-                F.forall("values", lambda v: v["item"] == v["doc"]).alias("exact"))
+        filled.select("doc", "item", "share", verdict.alias("verdict")).where("verdict.leaks")
+        .select("doc", F.col("doc.id").alias("doc_id"), F.col("item.item_id").alias("item_id"), "share", "verdict.exact")
     )
 
 

@@ -108,6 +108,17 @@ def test_copies_in_other_capitals_leak(spark):
         assert {r.doc_id for r in found} == {0, 1, 2, 3}
 
 
+def test_added_words_and_equal_new_numbers_leak(spark):
+    item = ("Tom Smith has a farm with 12 cows and 5 goats near the old river bank and every single morning before the sun "
+            "comes up over the hills the farmer Tom Smith milks all of them by hand")
+    new = item.replace("Tom Smith", "Ravi Kumar")
+    texts = [item.replace("every single", "every other single"), item.replace("12", "7").replace("5", "7"),
+             new.replace("every single", "every other single"), item.replace("farm with 12", "farm with 13"),
+             f"{new[::-1]} {new} {new}", item.replace("Tom Smith has", "Ravi Kumar has").replace("12", "7").replace("all of", "both of")]
+    found = templates.leaks(_docs(spark, texts), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.exact for r in found} == {0: True, 1: False, 2: False, 3: False, 4: False}
+
+
 def test_personal_data_places(spark):
     text = "é mail a.b@c.example.org now, call +1 (202) 555-0101; card 4111 1111 1111 1111, ip 10.0.0.300 and 10.0.0.30"
     r = personal_data.find(_docs(spark, [text, "9" * 50_000, "a@" * 9_000 + "b.c" * 9_000])).where("doc_id = 0").first()

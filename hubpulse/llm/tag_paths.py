@@ -1,10 +1,11 @@
 """Main text of web pages by tag-path ratios.
 
-Every text block of a page has a path of tags from the root.  Text length and
-punctuation are summed per path, turned into ratios per block, smoothed along
-the page and fused into one score; the blocks of paths above a threshold are
-the content.  What tags and class names say about a path's role (menu,
-advert, comments, article) weighs its score.
+Every text block of a page has a path of tags from the root.  The length of
+text outside links and the punctuation are summed per path, turned into ratios
+per block, smoothed along the page and fused into one score; the blocks of
+paths above a threshold are the content.  What tags and class names say about
+a path's role (menu, advert, comments, article) weighs its score.  Headings go
+with the text below them, items of lists and tables with the text above.
 """
 
 from __future__ import annotations
@@ -32,57 +33,85 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is no text of the page.
 HIDDEN = frozenset("head script style noscript template title textarea select button svg iframe object".split())
 RAW = frozenset("script style textarea title".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
-# Words in class, id or role that mark boilerplate.
+BOILERPLATE = frozenset("nav footer aside menu dialog".split())
+# Words in class, id or role that hint at boilerplate, as a form does.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer masthead menu nav "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe "
     "widget".split())
 MAIN = frozenset("article main".split())
 
-# Blocks on each side that smooth a ratio, and the share of the page's mean score that content reaches.
-REACH, THRESHOLD = 1, 0.5
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("li dt dd td th caption".split())
 
+# Blocks on each side that smooth a ratio, and the share of the mean score of the page's text that content reaches.
+REACH, THRESHOLD = 1, 0.2
+# What an article's mark and a mark of boilerplate make of a score.
+ARTICLE_WEIGHT, BOILERPLATE_WEIGHT = 2.0, 0.03
 
-@dataclass
+
+@dataclass(slots=True)
 class Element:
     tag: str
     path: str
-    role: str  # "", "main" or "none"
+    parent: Element | None
+    hidden: bool = False
+    hinted: bool = False  # by a name or as a form
+    size: int = 0  # characters of text inside
+    main: bool = False
+    weight: float = 1.0
+
+
+@dataclass(slots=True)
+class Block:
+    home: Element
+    text: str
+    own: int  # characters outside links
 
 
 def _open(parent: Element, tag: str, attributes: str) -> Element:
-    role = parent.role
-    if role != "none":
-        named = " ".join(filter(None, (v for m in NAMES.findall(attributes) for v in m))) if attributes else ""
-        if (tag in HIDDEN or tag in BOILERPLATE or (tag == "header" and role != "main")
-                or (named and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named.lower())))):
-            role = "none"
-        elif tag in MAIN:
-            role = "main"
-    return Element(tag, f"{parent.path}/{tag}", role)
-
-
-def blocks(page: str) -> list[tuple[str, str, str]]:
-    """(path, role, text) of every text block in page order; blocks end where a non-inline tag stands."""
-    stack, found, parts, at = [Element("", "", "")], [], [], 0
-    home = stack[0]
+    named = " ".join(filter(None, (v for m in NAMES.findall(attributes) for v in m))) if attributes else ""
+    hinted = tag == "form" or bool(named) and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named.lower()))
+    return Element(tag, f"{parent.path}/{tag}", parent, parent.hidden or tag in HIDDEN, hinted)
+
+
+def _weigh(elements: list[Element]) -> None:
+    """Set the weights of a page's elements, given in page order with the root first."""
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+    for e in elements[1:]:
+        e.main, e.weight = e.parent.main, e.parent.weight
+        if e.tag in BOILERPLATE or (e.tag == "header" and not e.main) or e.hinted:
+            e.weight *= BOILERPLATE_WEIGHT
+        elif e.tag in MAIN and not e.main:
+            e.main, e.weight = True, e.weight * ARTICLE_WEIGHT
+
+
+def blocks(page: str) -> list[Block]:
+    """Every visible text block in page order; blocks end where a non-inline tag stands."""
+    root = Element("", "", None)
+    stack, elements, found, parts, at = [root], [root], [], [], 0
+    linked, in_link = 0, False
 
     def close() -> None:
-        text = " ".join(entities.unescape("".join(parts)).split())
+        nonlocal linked, in_link
+        home = stack[-1]
+        text = "" if home.hidden else " ".join(entities.unescape("".join(parts)).split())
         if text:
-            found.append((home.path, home.role, text))
+            found.append(Block(home, text, max(0, len(text) - linked)))
+            home.size += len(text)
         parts.clear()
+        linked, in_link = 0, False
 
     while True:
         token = TOKEN.search(page, at)
         piece = page[at : token.start() if token else len(page)]
         if piece:
-            if not parts:
-                home = next(e for e in reversed(stack) if e.tag not in INLINE)
             parts.append(piece)
+            linked += len(piece) if in_link else 0
         if not token:
             close()
+            _weigh(elements)
             return found
         at = token.end()
         if not token["tag"]:
@@ -91,6 +120,8 @@ def blocks(page: str) -> list[tuple[str, str, str]]:
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
+            elif tag == "a":
+                in_link = not token["end"]
             continue
         close()
         if token["end"]:
@@ -104,32 +135,46 @@ def blocks(page: str) -> list[tuple[str, str, str]]:
         if tag in VOID:
             continue
         stack.append(_open(stack[-1], tag, token["attributes"]))
+        elements.append(stack[-1])
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
 
 
+def _scores(shown: list[Block]) -> list[float]:
+    """Per block the score of its path: its ratio and the smoothed one, fused and weighed."""
+    keys = [(b.home.path, b.home.weight) for b in shown]
+    length, marks, count, smooth = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(float)
+    for key, b in zip(keys, shown):
+        length[key] += b.own
+        marks[key] += len(PUNCTUATION.findall(b.text))
+        count[key] += 1
+    ratio = {k: (length[k] / n) * (1 + marks[k] / n) for k, n in count.items()}
+    for i, key in enumerate(keys):
+        near = keys[max(0, i - REACH) : i + REACH + 1]
+        smooth[key] += sum(ratio[k] for k in near) / len(near) / count[key]
+    return [(ratio[k] * smooth[k]) ** 0.5 * k[1] for k in keys]
+
+
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by blank lines."""
-    every = blocks(page or "")
-    shown = [b for b in every if b[1] != "none"]
-    if any(role == "main" for _, role, _ in shown):
-        shown = [b for b in shown if b[1] == "main"]
-    if not shown:
-        return ""
-    length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, _, text in shown:
-        length[path] += len(text)
-        marks[path] += len(PUNCTUATION.findall(text))
-        count[path] += 1
-    ratios = [(length[p] / count[p]) * (1 + marks[p] / count[p]) for p, _, _ in shown]
-    score = defaultdict(float)  # the best smoothed ratio among a path's blocks
-    for i, (path, _, _) in enumerate(shown):
-        near = ratios[max(0, i - REACH) : i + REACH + 1]
-        score[path] = max(score[path], sum(near) / len(near))
-    # Inside a marked article all text counts, so only unmarked pages need the threshold.
-    least = 0.0 if shown[0][1] == "main" else THRESHOLD * sum(ratios) / len(ratios)
-    return "\n\n".join(text for path, _, text in shown if score[path] >= least)
+    shown = blocks(page or "")
+    scores = _scores(shown)
+    sizes = [b.own * b.home.weight for b in shown]  # long footers shall not set the mean
+    least = THRESHOLD * sum(n * s for n, s in zip(sizes, scores)) / (sum(sizes) or 1)
+    kept = [s >= least for s in scores]
+    above = None  # the last content block, while only items follow it
+    for i, b in enumerate(shown):
+        if kept[i] and b.home.tag not in ITEMS:
+            above = b.home
+        elif b.home.tag not in ITEMS:
+            above = None
+        elif above and 2 * b.own >= len(b.text) and b.home.weight >= above.weight:
+            kept[i] = kept[i] or b.home.path.startswith(above.parent.path + "/" if above.parent else "")
+    for i in range(len(shown) - 2, -1, -1):
+        if shown[i].home.tag in HEADINGS:
+            kept[i] = kept[i + 1] and shown[i].home.weight >= shown[i + 1].home.weight
+    return "\n\n".join(b.text for b, keep in zip(shown, kept) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -76,12 +76,15 @@ def _open(parent: Element, tag: str, attributes: str) -> Element:
 
 
 def _weigh(elements: list[Element]) -> None:
-    """Set the weights of a page's elements, given in page order with the root first."""
+    """Set the weights of a page's elements, given in page order with the root first.
+
+    Names and forms say nothing about an element with most of the page's text.
+    """
     for e in reversed(elements[1:]):
         e.parent.size += e.size
     for e in elements[1:]:
         e.main, e.weight = e.parent.main, e.parent.weight
-        if e.tag in BOILERPLATE or (e.tag == "header" and not e.main) or e.hinted:
+        if e.tag in BOILERPLATE or (e.tag == "header" and not e.main) or (e.hinted and 2 * e.size <= elements[0].size):
             e.weight *= BOILERPLATE_WEIGHT
         elif e.tag in MAIN and not e.main:
             e.main, e.weight = True, e.weight * ARTICLE_WEIGHT

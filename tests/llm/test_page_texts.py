@@ -20,6 +20,15 @@ def test_ratios_select_the_text(page):
     assert main_text(page) == WANTED
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><nav>Home</nav>{}</body>",
+    "<body><article class='post category-social'>{}</article><div class='social'>Follow us, now.</div></body>",
+    "<body><form action='/'><div class='menu'>Home, start</div><div>{}</div></form></body>",
+], ids=["body", "article", "form"])
+def test_names_and_forms_around_the_text_keep_it(page):
+    assert main_text(page.format(f"<h1>The mill</h1>{PROSE}")) == WANTED
+
+
 def test_lists_in_the_text_stay():
     page = f"<main>{PROSE}<h2>Needed</h2><p>{TEXT[0]}</p><ul><li>flour</li><li>salt</li></ul></main><footer><ul><li>Imprint</li></ul></footer>"
     assert main_text(page).endswith("flour\n\nsalt")

@@ -8,13 +8,18 @@ allowed if the lower posterior bound of its host's share is high enough.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+from pathlib import Path
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from hubpulse.llm.words import ascii_lower
 from hubpulse.session import checkpoint_root
 
-# Public suffixes of two labels; all others have one.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
+# The list of publicsuffix.org, unchanged.
+SUFFIX_FILE = Path(__file__).with_name("public_suffix_list.dat")
 LEAST_SHARE = 0.5
 # Standard deviations below the mean: about 95 % of the posterior lies above.
 BOUND = 1.645
@@ -40,6 +45,42 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+@cache
+def suffix_rules() -> frozenset[str]:
+    """The rules of the public suffix list, international ones also in their ASCII form."""
+    lines = SUFFIX_FILE.read_text(encoding="utf-8").splitlines()
+    rules = {line.split()[0] for line in lines if line.strip() and not line.startswith("//")}
+    return frozenset(rules | {".".join(
+        part if part.isascii() else "xn--" + part.encode("punycode").decode() for part in rule.split(".")) for rule in rules})
+
+
+def split_host(host: str, rules: frozenset[str]) -> tuple[str, str]:
+    """Public suffix and registered domain of a host; a suffix is its own domain."""
+    labels = host.split(".")
+    first = len(labels) - 1  # without a rule, the last label is the suffix
+    for i in range(len(labels)):
+        rest = ".".join(labels[i:])
+        if "!" + rest in rules:
+            first = i + 1
+            break
+        if rest in rules or ".".join(["*", *labels[i + 1 :]]) in rules:
+            first = i
+            break
+    return ".".join(labels[first:]), ".".join(labels[max(0, first - 1) :])
+
+
+def _placed(hosts: DataFrame) -> DataFrame:
+    """``host``, ``n`` and ``k`` with each host's ``suffix`` and ``domain``."""
+    rules = suffix_rules()
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            parts = [split_host(host or "", rules) for host in frame["host"]]
+            yield frame.assign(suffix=[p[0] for p in parts], domain=[p[1] for p in parts])
+
+    return hosts.select("host", "n", "k").mapInPandas(batches, "host string, n long, k long, suffix string, domain string")
+
+
 def _strength(hosts: DataFrame) -> tuple[float, float]:
     """The share of good pages overall, and how many pages a prior weighs, by the method of moments."""
     share = F.try_divide("k", "n")
@@ -59,14 +100,9 @@ def reputation(pages: DataFrame) -> DataFrame:
 
     Hosts without labelled pages get their domain's share, with a wide bound.
     """
-    tail = F.substring_index("host", ".", -2)
-    labels = F.when(tail.isin(*LONG_SUFFIXES), 2).otherwise(1)
     counts = pages.groupBy("host").agg(
         F.count("good").alias("n"), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0)).alias("k"))
-    hosts = counts.withColumns({
-        "suffix": F.when(labels == 2, tail).otherwise(F.substring_index("host", ".", -1)),
-        "domain": F.when(labels == 2, F.substring_index("host", ".", -3)).otherwise(tail),
-    })
+    hosts = _placed(counts)
     mean, strength = _strength(counts)
 
     def shrunk(level: str, prior: Column) -> Column:

@@ -155,3 +155,13 @@ def test_small_hosts_lean_on_their_domain(spark):
     assert hosts["big.good.example.net"].bound > 0.5 > hosts["spam.bad.example.com"].share
     assert hosts["new.good.example.net"].share > 0
     assert all(h.bound < h.share for h in hosts.values())
+
+
+def test_sites_under_a_long_suffix_are_strangers(spark):
+    rules = host_reputation.suffix_rules()
+    hosts = ["a.b.com.mx", "x.or.jp", "a.www.ck", "a.b.c.ck", "www.example.com", "co.uk", "localhost", "", "a.b.xn--55qx5d.cn"]
+    assert [host_reputation.split_host(h, rules)[1] for h in hosts] == [
+        "b.com.mx", "x.or.jp", "www.ck", "b.c.ck", "example.com", "co.uk", "localhost", "", "b.xn--55qx5d.cn"]
+    rows = [("good.com.mx", True)] * 200 + [("new.com.mx", False), ("new.good.com.mx", False)] + [("bad.example.com", False)] * 50
+    found = {r.host: r.share for r in host_reputation.reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+    assert found["new.com.mx"] < found["new.good.com.mx"]

@@ -1,7 +1,9 @@
 """Ready-made corpus jobs: each reads a folder of tables and returns one result.
 
 The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id,
-quality), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
+quality), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
+text).
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hubpulse.llm import (
-    factorisation, hmm, host_reputation, line_windows, personal_data, pieces, quality_rules, simhash, tag_paths, templates,
+    conversation_trie, factorisation, hmm, host_reputation, line_windows, personal_data, pieces, pivots, projections,
+    quality_rules, simhash, tag_paths, templates,
 )
 from hubpulse.llm.words import bind
 from hubpulse.sources.tables import read_table
@@ -94,3 +97,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select(F.col("doc.id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every 20th vector."""
+    return projections.neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def shared_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations, after up to 8 first turns of each were taken from a neighbour.
+
+    That gives every fifth conversation's opening to the four after it, as
+    when one prompt is answered several times.
+    """
+    conv = F.col("conv_id")
+    return conversation_trie.shared_starts(read_table(spark, folder, "conversations"), donor=conv - conv % 5,
+                                           borrowed=F.crc32(conv.cast("string")) % 9, most=8)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster after three rounds of exact k-means on whole numbers."""
+    return pivots.cluster(read_table(spark, folder, "embeddings"))

@@ -68,6 +68,8 @@ def sums_before(elements: DataFrame, values: Sequence[str], short: int = SHORT)
     known = links.coalesce(1).mapInArrow(_walk(values), "id long, " + ", ".join(f"{v} long" for v in values)).checkpoint()
     for turn in reversed(taken):
         own = turn.withColumnsRenamed({v: f"own_{v}" for v in values})
-        back = own.join(known, "id").select(F.col("gone").alias("id"), *((F.col(v) + F.col(f"own_{v}")).alias(v) for v in values))
-        known = known.unionByName(back).checkpoint()
+        here = F.struct("id", *values)
+        back = F.struct(F.col("gone").alias("id"), *((F.col(v) + F.col(f"own_{v}")).alias(v) for v in values))
+        both = F.when(F.col("gone").isNull(), F.array(here)).otherwise(F.array(here, back))
+        known = known.join(own, "id", "left").select(F.inline(both)).checkpoint()
     return known

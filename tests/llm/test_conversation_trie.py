@@ -62,7 +62,7 @@ def test_empty_conversations(spark):
     assert [tuple(r) for r in found] == [(6, 0, None, 1, 0, 1, 0, sha256(b"6").hexdigest())]
 
 
-@pytest.mark.parametrize("short", [1, 30])
+@pytest.mark.parametrize("short", [20, 1000])
 def test_sums_along_lists(spark, short):
     draw = random.Random(short)
     ids = draw.sample(range(10**6), 200)
@@ -74,5 +74,5 @@ def test_sums_along_lists(spark, short):
             want[now] = total
             rows.append((now, after, now % 7))
             total += now % 7
-    found = sums_before(spark.createDataFrame(rows, "id long, next long, value long"), ["value"], max(short, len(lists)))
+    found = sums_before(spark.createDataFrame(rows, "id long, next long, value long"), ["value"], short)
     assert {r.id: r.value for r in found.collect()} == want

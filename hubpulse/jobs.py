@@ -21,9 +21,9 @@ from hubpulse.functions.event_fields import bot_flag, payload_fields
 from hubpulse.operators.calendar import calendar, calendar_spanning
 from hubpulse.operators.keyed import insert_unseen
 from hubpulse.plans import audits, community, insights, model, refine, history
-from hubpulse import pipeline
+from hubpulse import backfill, evolving_bronze, pipeline
 from hubpulse.session import checkpoint_root, new_work_dir, use_utc
-from hubpulse.schemas import QUARANTINE
+from hubpulse.schemas import LINE_QUARANTINE, QUARANTINE
 from hubpulse.sinks.tables import create_table, read_stored, write_partitioned
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table
@@ -134,6 +134,22 @@ def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
         HOURS_FROM, HOURS_TO)
 
 
+def archive_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest old archives day by day into an evolving bronze table; which fields arrived, when and as which type."""
+    table = f"{new_work_dir(spark, 'schema-drift')}/events_raw"
+    evolving_bronze.ingest_by_day(spark, read_table(spark, folder, "archive_lines"), table)
+    return evolving_bronze.drift_report(spark, table)
+
+
+def archive_backfill_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive line that gives no valid event, unchanged and with the reason; quarantined twice, kept once."""
+    table = f"{new_work_dir(spark, 'line-quarantine')}/lines_quarantine"
+    judged = backfill.judged_lines(read_table(spark, folder, "archive_lines"), AS_OF)
+    for _ in ("first run", "replay"):
+        backfill.quarantine_lines(spark, judged, table)
+    return read_stored(spark, table, LINE_QUARANTINE)
+
+
 # --- gold model ---------------------------------------------------------------
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ exactly one shuffle (on the event id) plus the anti join against stored ids.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,7 @@ OBJECTS = {
 }
 
 
-def typed_records(bronze: DataFrame) -> DataFrame:
+def typed_records(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Landed records with one shape: scalars as text, objects as typed structs, the payload as JSON text."""
     def text(name: str) -> Column:
         if name not in bronze.columns:
@@ -46,18 +47,18 @@ def typed_records(bronze: DataFrame) -> DataFrame:
     return bronze.select(
         *map(text, ("id", "type", "created_at", "payload")),
         *(typed_object(bronze, name, fields) for name, fields in OBJECTS.items()),
-        "_ingest_file", "_ingest_ts",
+        "_ingest_file", "_ingest_ts", *keep,
     )
 
 
-def flatten(bronze: DataFrame) -> DataFrame:
+def flatten(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Landed records as typed silver rows.
 
     Nested objects may be structs, JSON text or missing.  The timestamp is
     strict ISO 8601, else NULL; event date and hour follow the (UTC) session
-    time zone.  The payload is parsed once.
+    time zone.  The payload is parsed once.  Columns to ``keep`` follow unchanged.
     """
-    parsed = typed_records(bronze).withColumns({
+    parsed = typed_records(bronze, keep).withColumns({
         "at": iso_instant(F.col("created_at")),
         "parsed": F.struct(*(c.alias(n) for n, c in payload_fields(F.col("payload")).items())),
     })
@@ -71,7 +72,7 @@ def flatten(bronze: DataFrame) -> DataFrame:
     return parsed.select(*(
         (F.col(v) if isinstance(v, str) else v).alias(name)
         for name, v in ((c, values.get(c, c)) for c in SILVER_COLUMNS)
-    ))
+    ), *keep)
 
 
 def tag_quality(flat: DataFrame, as_of: dt.datetime | str) -> DataFrame:

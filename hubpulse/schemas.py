@@ -70,6 +70,14 @@ QUARANTINE = T.StructType([
     T.StructField("_batch_id", T.LongType()),
 ])
 
+# Archive lines that a backfill could not use, unchanged.
+LINE_QUARANTINE = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("dq_reason", T.StringType()),
+    T.StructField("raw", T.StringType()),
+    T.StructField("_ingest_file", T.StringType()),
+])
+
 DIM_REPO = T.StructType([
     T.StructField("repo_sk", T.LongType(), False),
     T.StructField("repo_id", T.LongType(), False),

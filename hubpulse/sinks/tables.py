@@ -103,6 +103,11 @@ def clustered(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence
 
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str,
                       dynamic: bool = False, sort_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a table, after any rewrite of it that was cut off.
+
+    Finished later, such a rewrite would bring back the rows from before this write.
+    """
+    finish_rewrite(rows.sparkSession, path)
     writer = clustered(rows, partition_by, sort_by).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -175,6 +180,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, schema: T.
     rows' days are computed (on the rows, materialised once) only when some
     stored day of the range might be left without new rows.
     """
+    finish_rewrite(spark, path)
     wanted = sorted({_day(d) for d in days})
     col = F.col(date_col)
     guard = F.when(col.isin(wanted), col).otherwise(
@@ -227,22 +233,33 @@ def _take_over(spark: SparkSession, staged: str, path: str, schema: T.StructType
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
+def _waiting(spark: SparkSession, path: str) -> list[str]:
+    """Complete contents that have not taken the table's place yet, oldest first."""
+    fs, root = _fs_path(spark, _pending_root(path))
+    if not fs.exists(root):
+        return []
+    found = sorted((st.getModificationTime(), str(st.getPath())) for st in fs.listStatus(root))
+    return [p for _, p in found if table_exists(spark, f"{p}/_SUCCESS") and not table_exists(spark, f"{p}/_APPLIED")]
+
+
+def _settle(spark: SparkSession, waiting: Sequence[str]) -> None:
+    """Mark contents as done with, so that none is ever applied again."""
+    for staged in waiting:
+        fs, mark = _fs_path(spark, f"{staged}/_APPLIED")
+        fs.create(mark, True).close()
+
+
 def finish_rewrite(spark: SparkSession, path: str) -> None:
     """Complete a table rewrite that was cut off after its new content was written.
 
-    Call it before reading a table that :func:`rewrite_via_staging` maintains.
+    All writes here do so first.  Call it before reading a table that
+    :func:`rewrite_via_staging` maintains.
     """
-    fs, root = _fs_path(spark, _pending_root(path))
-    if not fs.exists(root):
-        return
-    found = [(st.getModificationTime(), str(st.getPath())) for st in fs.listStatus(root)]
-    waiting = [(at, p) for at, p in found
-               if table_exists(spark, f"{p}/_SUCCESS") and not table_exists(spark, f"{p}/_APPLIED")]
+    waiting = _waiting(spark, path)
     if waiting:
         log.warning("finishing the interrupted rewrite of %s", path)
-        _take_over(spark, max(waiting)[1], path)
-    for _, staged in waiting:
-        fs.create(_fs_path(spark, f"{staged}/_APPLIED")[1], True).close()
+        _take_over(spark, waiting[-1], path)
+        _settle(spark, waiting)
 
 
 def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
@@ -262,7 +279,9 @@ def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T
         rows = rows.repartitionByRange(*range_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by)
+    older = _waiting(spark, path)
     staged = f"{_pending_root(path)}/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(staged)
+    _settle(spark, older)
     _take_over(spark, staged, path, schema, sort_by)
     remove_own_dir(spark, staged)

@@ -144,3 +144,42 @@ def test_failed_switch_keeps_the_history(spark, data_root, scratch, monkeypatch)
     kept = read_stored(spark, path, DIM_REPO)
     assert old.join(kept, ["repo_sk", "effective_from"], "left_anti").isEmpty()
     assert kept.count() >= old.count()
+
+
+def test_interrupted_clustering_never_undoes_later_days(spark, scratch, monkeypatch):
+    """Clustering fails in its last step; two days are refreshed; then it runs again."""
+    from hubpulse import pipeline
+    from hubpulse.schemas import FACT_REPO_DAILY, REPO_DAILY_MEASURES
+    from hubpulse.sinks import tables
+    path = f"{scratch}/facts"
+
+    def facts(days, value):
+        rows = [(r, _d(d), 20260600 + d, *([value] * len(REPO_DAILY_MEASURES))) for d in days for r in range(5)]
+        return spark.createDataFrame(rows, FACT_REPO_DAILY)
+
+    append_enforced(spark, facts([1, 2, 3], 1), path, FACT_REPO_DAILY, ["event_date"])
+    with monkeypatch.context() as broken:
+        def fails(*_):
+            raise OSError("made up for the test")
+
+        broken.setattr(tables, "_take_over", fails)
+        with pytest.raises(OSError):
+            pipeline.cluster_facts(spark, path)
+    tables.replace_partitions(spark, facts([3, 4], 2), path, FACT_REPO_DAILY, "event_date", [_d(3), _d(4)])
+    pipeline.cluster_facts(spark, path)
+    got = {(r.event_date.day, r.stars) for r in read_stored(spark, path, FACT_REPO_DAILY).collect()}
+    assert got == {(1, 1), (2, 1), (3, 2), (4, 2)}
+
+
+def test_replacing_a_table_outlives_an_interrupted_rewrite(spark, scratch, monkeypatch):
+    from hubpulse.sinks import tables
+    path = f"{scratch}/state"
+    rows = {v: spark.createDataFrame([(1, _d(1), v)], SCHEMA) for v in ("first", "cut off", "last")}
+    tables.replace_table(spark, rows["first"], path, SCHEMA)
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "_take_over", lambda *_: (_ for _ in ()).throw(OSError("made up for the test")))
+        with pytest.raises(OSError):
+            rewrite_via_staging(spark, rows["cut off"], path, SCHEMA)
+    tables.replace_table(spark, rows["last"], path, SCHEMA)
+    tables.finish_rewrite(spark, path)
+    assert [r.v for r in read_stored(spark, path, SCHEMA).collect()] == ["last"]

@@ -23,7 +23,7 @@ from hubpulse.operators.keyed import insert_unseen
 from hubpulse.plans import audits, community, insights, model, refine, history
 from hubpulse import backfill, evolving_bronze, pipeline
 from hubpulse.session import checkpoint_root, new_work_dir, use_utc
-from hubpulse.schemas import LINE_QUARANTINE, QUARANTINE
+from hubpulse.schemas import FACT_EVENTS, LINE_QUARANTINE, QUARANTINE
 from hubpulse.sinks.tables import create_table, read_stored, write_partitioned
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table
@@ -47,6 +47,12 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "refined_events")
 
 
+def _event_days(spark: SparkSession, folder: str) -> tuple[dt.date, dt.date]:
+    """First and last event day of the stored silver."""
+    first, last = _silver(spark, folder).agg(F.min("event_date"), F.max("event_date")).first()
+    return first or CALENDAR_START, last or CALENDAR_START
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records."""
     use_utc(spark)
@@ -203,6 +209,15 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
                                dt.date(2026, 5, 1), dt.date(2026, 7, 13))
 
 
+def gold_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and cluster the gold tables, then answer the dashboard's five reports from them alone."""
+    layout = pipeline.LakeLayout(new_work_dir(spark, "gold-reports"))
+    pipeline.build_gold(spark, _silver(spark, folder), layout, CALENDAR_START, CALENDAR_END, *_event_days(spark, folder))
+    pipeline.cluster_facts(spark, layout.gold("fact_events"), FACT_EVENTS)
+    pipeline.cluster_facts(spark, layout.gold("fact_repo_daily_metrics"))
+    return pipeline.refresh_reports(spark, layout, PIVOT_MONTH)
+
+
 # --- reports ------------------------------------------------------------------
 
 def weekly_star_momentum(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,16 +16,16 @@ import datetime as dt
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from hubpulse.operators.calendar import calendar
-from hubpulse.plans import audits, history, model
+from hubpulse.plans import audits, gold_reports, history, model
 from hubpulse.schemas import (
-    DIM_REPO, FACT_EVENTS, FACT_LANGUAGE_TRENDS, FACT_REPO_DAILY, SILVER,
+    DASHBOARD, DIM_REPO, FACT_EVENTS, FACT_LANGUAGE_TRENDS, FACT_REPO_DAILY, SILVER,
 )
 from hubpulse.session import checkpoint_root, use_utc
 from hubpulse.sinks.tables import (
@@ -190,6 +190,39 @@ def gold_counts(spark: SparkSession, layout: LakeLayout, silver: DataFrame) -> D
     })
 
 
+def refresh_reports(spark: SparkSession, layout: LakeLayout, pivot_month: dt.date) -> DataFrame:
+    """Replace the dashboard's table with the five business reports over stored gold; returns it."""
+    use_utc(spark)
+    path = layout.path("reports/dashboard")
+    rows = gold_reports.dashboard(lambda name: spark.read.parquet(layout.gold(name)), pivot_month)
+    replace_table(spark, rows, path, DASHBOARD)
+    return read_stored(spark, path, DASHBOARD)
+
+
+def rebuild_facts(spark: SparkSession, silver_path: str, layout: LakeLayout, days: Sequence[dt.date]) -> None:
+    """Replace the three facts of exactly the given days with what silver holds now.
+
+    Only those days' partitions of silver are read, except for the
+    repositories' current languages, which come from all of it.
+    """
+    use_utc(spark)
+    new = read_partitions(spark, silver_path, SILVER, "event_date", days)
+    replace_partitions(spark, model.fact_events(new), layout.gold("fact_events"), FACT_EVENTS, "event_date", days)
+    daily = layout.gold("fact_repo_daily_metrics")
+    replace_partitions(spark, model.fact_repo_daily_metrics(new), daily, FACT_REPO_DAILY, "event_date", days)
+    labels = model.repo_latest_state(read_stored(spark, silver_path, SILVER))
+    trends = model.language_trends_from_daily(read_partitions(spark, daily, FACT_REPO_DAILY, "event_date", days), labels)
+    replace_partitions(spark, trends, layout.gold("fact_language_trends"), FACT_LANGUAGE_TRENDS, "event_date", days)
+
+
+def fact_completeness(spark: SparkSession, silver_path: str, layout: LakeLayout) -> DataFrame:
+    """Per event day of silver: whether the stored facts account for all its events."""
+    return audits.fact_completeness(
+        read_stored(spark, silver_path, SILVER), read_stored(spark, layout.gold("fact_events"), FACT_EVENTS),
+        read_stored(spark, layout.gold("fact_repo_daily_metrics"), FACT_REPO_DAILY),
+        read_stored(spark, layout.gold("fact_language_trends"), FACT_LANGUAGE_TRENDS))
+
+
 def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
     """Run independent Spark actions from a few driver threads.
 

@@ -171,3 +171,17 @@ def language_share_totals(trends: DataFrame) -> DataFrame:
     return trends.groupBy("event_date").agg(F.count("*").alias("languages"),
                                            F.sum("events").cast("long").alias("events"),
                                            F.sum("share_of_events").alias("share_sum"))
+
+
+def fact_completeness(silver: DataFrame, events: DataFrame, daily: DataFrame, languages: DataFrame) -> DataFrame:
+    """Events per day in silver and in each stored fact; complete when the event and daily facts have them all.
+
+    Each table is reduced to a row per day before they meet.
+    """
+    out = silver.groupBy("event_date").agg(F.count("*").alias("silver_events"))
+    for name, fact, count in (("fact_events", events, F.count("*")), ("metric_events", daily, F.sum("events_total")),
+                              ("language_events", languages, F.sum("events"))):
+        out = out.join(fact.groupBy("event_date").agg(count.alias(name)), "event_date", "left")
+    counted = out.fillna(0, ["fact_events", "metric_events", "language_events"])
+    equal = (F.col("fact_events") == F.col("silver_events")) & (F.col("metric_events") == F.col("silver_events"))
+    return counted.withColumn("complete", equal)

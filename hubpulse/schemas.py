@@ -121,3 +121,10 @@ FACT_LANGUAGE_TRENDS = T.StructType([
     T.StructField("events", T.LongType()),
     T.StructField("share_of_events", T.DoubleType()),
 ])
+
+DASHBOARD = T.StructType([
+    T.StructField("report", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])

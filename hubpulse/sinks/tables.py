@@ -8,7 +8,6 @@ import uuid
 from functools import reduce
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -176,9 +175,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, schema: T.
 
     The write is a dynamic partition overwrite: Spark stages the files and
     swaps each written partition at commit, so a failed write leaves the old
-    partitions in place.  Stored days come from the folder listing; the new
-    rows' days are computed (on the rows, materialised once) only when some
-    stored day of the range might be left without new rows.
+    partitions in place.  The rows are computed once.  Which days got none
+    shows in the folder listing: their files are still the old ones.
     """
     finish_rewrite(spark, path)
     wanted = sorted({_day(d) for d in days})
@@ -187,24 +185,23 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, schema: T.
         F.raise_error(F.concat(F.lit(f"{_OUTSIDE}: {date_col}="), F.coalesce(col.cast("string"), F.lit("NULL")))))
     rows = conform(df, schema).withColumn(date_col, guard)
     stored = {_day(v) for v in stored_partitions(spark, path, date_col)} & set(wanted)
-    emptied: list[dt.date] = []
-    if stored:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    folders = {day: f"{path.rstrip('/')}/{date_col}={day.isoformat()}" for day in sorted(stored)}
+    before = {day: _file_names(spark, folder) for day, folder in folders.items()}
     try:
-        if stored:
-            new_days = {r[0] for r in rows.select(date_col).distinct().collect()}
-            emptied = sorted(stored - new_days)
         write_partitioned(rows, path, [date_col], "overwrite", dynamic=True, sort_by=sort_by)
     except Exception as exc:
         if _OUTSIDE in str(exc):
             raise RowsOutsideRange(f"input holds {date_col} values outside the days to replace") from None
         raise
-    finally:
-        if stored:
-            rows.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != date_col]))
-    for day in emptied:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
+    for day, folder in folders.items():
+        if _file_names(spark, folder) == before[day]:
+            empty.write.mode("overwrite").parquet(folder)
+
+
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    fs, p = _fs_path(spark, folder)
+    return {st.getPath().getName() for st in fs.listStatus(p)}
 
 
 def replace_date_range(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,

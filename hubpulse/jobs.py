@@ -23,7 +23,8 @@ from hubpulse.operators.keyed import insert_unseen
 from hubpulse.plans import audits, community, insights, model, refine, history
 from hubpulse import backfill, evolving_bronze, pipeline
 from hubpulse.session import checkpoint_root, new_work_dir, use_utc
-from hubpulse.schemas import FACT_EVENTS, LINE_QUARANTINE, QUARANTINE
+from hubpulse.schemas import FACT_EVENTS, LINE_QUARANTINE, QUARANTINE, SILVER_COLUMNS
+from hubpulse.sinks import bucketed
 from hubpulse.sinks.tables import create_table, read_stored, write_partitioned
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table
@@ -38,6 +39,8 @@ PIVOT_MONTH = dt.date(2026, 6, 1)
 RANGE_START, RANGE_END = dt.date(2026, 6, 22), dt.date(2026, 6, 28)
 # Day looked up by the calendar audit.
 LOOKUP_DAY = dt.date(2026, 6, 6)
+# Buckets of the bucketed silver table; at scale, about its size over 1 GB.
+SILVER_BUCKETS = 16
 # Archive hours covered by the landing folder.
 HOURS_FROM, HOURS_TO = "2026-07-01T00:00:00Z", "2026-07-12T23:00:00Z"
 
@@ -113,6 +116,21 @@ def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     return refine.inserted_rows(_bronze(spark, folder), _silver(spark, folder), AS_OF)
 
 
+def silver_bucketed_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver kept in buckets of the event id, after merging bronze day by day.
+
+    A report beside the table tells how many bytes a merge moves with and
+    without the buckets.
+    """
+    work = new_work_dir(spark, "bucketed-silver")
+    table, stored = f"silver_{work[-12:]}", _silver(spark, folder).select(*SILVER_COLUMNS)
+    bucketed.create_bucketed(stored, table, f"{work}/events", "event_id", SILVER_BUCKETS)
+    moved = pipeline.merge_movement(spark, _bronze(spark, folder), table, stored, AS_OF)
+    moved.write.parquet(f"{work}/moved_bytes")
+    pipeline.merge_daily_batches(spark, _bronze(spark, folder), table, AS_OF)
+    return spark.table(table)
+
+
 def late_event_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Event dates that gained silver rows, with how many; their facts need a rebuild."""
     inserted = refine.inserted_rows(_bronze(spark, folder), _silver(spark, folder), AS_OF)

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from hubpulse.operators.calendar import calendar
-from hubpulse.plans import audits, gold_reports, history, model
+from hubpulse.plans import audits, gold_reports, history, model, refine
 from hubpulse.schemas import (
     DASHBOARD, DIM_REPO, FACT_EVENTS, FACT_LANGUAGE_TRENDS, FACT_REPO_DAILY, SILVER,
 )
 from hubpulse.session import checkpoint_root, use_utc
+from hubpulse.sinks import bucketed
 from hubpulse.sinks.tables import (
     check_not_null, finish_rewrite, read_partitions, read_stored, replace_date_range, replace_partitions,
     replace_table, rewrite_via_staging, stored_partitions, table_exists,
@@ -190,6 +191,24 @@ def gold_counts(spark: SparkSession, layout: LakeLayout, silver: DataFrame) -> D
     })
 
 
+def merge_daily_batches(spark: SparkSession, bronze: DataFrame, table: str, as_of: dt.datetime | str) -> None:
+    """Merge bronze into a bucketed silver table, one batch per UTC day of ingest, oldest first."""
+    use_utc(spark)
+    day = F.to_date("_ingest_ts")
+    for (value,) in bronze.select(day.alias("day")).distinct().orderBy("day").collect():
+        _, batch = refine.refine_batch(bronze.where(day == value), as_of)
+        bucketed.append_unseen(spark, batch, table, "event_id")
+
+
+def merge_movement(spark: SparkSession, bronze: DataFrame, table: str, plain: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Bytes moved between workers by the same merge into a bucketed table and into a plain one."""
+    _, batch = refine.refine_batch(bronze, as_of)
+    stored, buckets = spark.table(table), bucketed.bucket_count(spark, table)
+    return spark.createDataFrame(
+        [(name, bucketed.moved_bytes(bucketed.unseen(batch, rows, "event_id", buckets)))
+         for name, rows in (("bucketed", stored), ("plain", plain))], "layout string, moved_bytes long")
+
+
 def refresh_reports(spark: SparkSession, layout: LakeLayout, pivot_month: dt.date) -> DataFrame:
     """Replace the dashboard's table with the five business reports over stored gold; returns it."""
     use_utc(spark)

@@ -3,8 +3,9 @@
 Every job has the signature ``(spark, folder)``: ``folder`` holds one
 Parquet dataset per stored table (``raw_events``, ``refined_events``,
 ``landed_files``, ``repo_versions``, ``repo_snapshots``,
-``repo_daily_prior``).  Jobs are lazy: they return a DataFrame and run
-nothing until the caller acts on it.
+``repo_daily_prior``, ``archive_lines``).  Reports and audits are lazy: they
+return a DataFrame and run nothing until the caller acts on it.  Jobs that
+build a table write it to a fresh work folder and return it from there.
 
 The run parameters below describe the nightly build of July 2026 that the
 stored tables come from; callers of the underlying plan functions pass their
@@ -14,6 +15,7 @@ own.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -25,7 +27,7 @@ from hubpulse import backfill, evolving_bronze, pipeline
 from hubpulse.session import checkpoint_root, new_work_dir, use_utc
 from hubpulse.schemas import FACT_EVENTS, LINE_QUARANTINE, QUARANTINE, SILVER_COLUMNS
 from hubpulse.sinks import bucketed
-from hubpulse.sinks.tables import create_table, read_stored, write_partitioned
+from hubpulse.sinks.tables import create_table, read_stored, replace_table, write_partitioned
 from hubpulse.sources import archive
 from hubpulse.sources.tables import read_table
 
@@ -181,14 +183,22 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_spanning(_silver(spark, folder), "event_date")
 
 
+def _stored_gold(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a gold table in a fresh lakehouse folder, and read it back."""
+    spark = rows.sparkSession
+    path = pipeline.LakeLayout(new_work_dir(spark, name)).gold(name)
+    replace_table(spark, rows, path, rows.schema, partition_by)
+    return read_stored(spark, path, rows.schema)
+
+
 def dim_actor(spark: SparkSession, folder: str) -> DataFrame:
     """One row per actor: latest login and bot flag, first and last day seen."""
-    return model.dim_actor(_silver(spark, folder))
+    return _stored_gold(model.dim_actor(_silver(spark, folder)), "dim_actor")
 
 
 def dim_event_type(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct event types."""
-    return model.dim_event_type(_silver(spark, folder))
+    return _stored_gold(model.dim_event_type(_silver(spark, folder)), "dim_event_type")
 
 
 def repo_latest_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,18 +207,18 @@ def repo_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Narrow event fact with an integer date key."""
-    return model.fact_events(_silver(spark, folder))
+    """Narrow event fact with an integer date key, stored by day."""
+    return _stored_gold(model.fact_events(_silver(spark, folder)), "fact_events", ["event_date"])
 
 
 def fact_repo_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Eleven activity measures per repository and day."""
-    return model.fact_repo_daily_metrics(_silver(spark, folder))
+    """Eleven activity measures per repository and day, stored by day."""
+    return _stored_gold(model.fact_repo_daily_metrics(_silver(spark, folder)), "fact_repo_daily_metrics", ["event_date"])
 
 
 def fact_language_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Active repositories, events and share of the day per current language."""
-    return model.fact_language_trends(_silver(spark, folder))
+    """Active repositories, events and share of the day per current language, stored by day."""
+    return _stored_gold(model.fact_language_trends(_silver(spark, folder)), "fact_language_trends", ["event_date"])
 
 
 def dim_repo_history(spark: SparkSession, folder: str) -> DataFrame:

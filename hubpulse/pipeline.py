@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from hubpulse.operators.calendar import calendar
+from hubpulse.operators.scd2 import with_unique_keys
 from hubpulse.plans import audits, gold_reports, history, model, refine
 from hubpulse.schemas import (
     DASHBOARD, DIM_REPO, FACT_EVENTS, FACT_LANGUAGE_TRENDS, FACT_REPO_DAILY, SILVER,
@@ -267,8 +268,11 @@ def merge_repo_snapshot(spark: SparkSession, path: str, snapshot: DataFrame) ->
     else:
         current = spark.createDataFrame([], DIM_REPO)
     merged = history.apply_repo_snapshot(current, snapshot)
-    merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in DIM_REPO.fields])
+    checkpoint_root(spark)
+    # The merge runs once; the checks and both writes of the table read its result.
+    merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in DIM_REPO.fields]).checkpoint()
     check_not_null(merged, ["repo_sk", "repo_id", "repo_name", "is_current"])
+    merged = with_unique_keys(merged, current, "repo_sk", ["repo_id", "effective_from"])
     rewrite_via_staging(spark, merged, path, DIM_REPO)
 
 

@@ -55,3 +55,29 @@ def test_history_matches_brute_force(spark, data_root, scale):
     stored_keys = set(versions["repo_sk"])
     assert len({r.repo_sk for r in got_rows}) == len(got_rows)
     assert stored_keys <= {r.repo_sk for r in got_rows}
+
+
+def test_colliding_keys_are_told_apart(spark, scratch):
+    """A stored version holds the very key that a new version hashes to."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from hubpulse.pipeline import merge_repo_snapshot
+    from hubpulse.schemas import DIM_REPO
+    from hubpulse.sinks.tables import read_stored
+    seen = dt.datetime(2026, 7, 1)
+    snapshot = spark.createDataFrame([(7, "o/a", "o", dt.datetime(2026, 7, 2), seen, "Go")],
+                                     "repo_id bigint, repo_name string, owner string, observed_at timestamp, "
+                                     "first_seen_ts timestamp, language string")
+    taken = snapshot.select(F.xxhash64("repo_id", "repo_name", "first_seen_ts")).first()[0]
+    stored = spark.createDataFrame([(taken, 8, "o/b", "o", None, dt.datetime(2026, 8, 1), None, True)], DIM_REPO)
+    keys = []
+    for name in ("one", "two"):
+        path = f"{scratch}/{name}"
+        stored.write.parquet(path)
+        for _ in ("first run", "again"):
+            merge_repo_snapshot(spark, path, snapshot)
+            keys.append({r.repo_id: r.repo_sk for r in read_stored(spark, path, DIM_REPO).collect()})
+    assert keys[0][8] == taken and keys[0][7] != taken
+    assert keys == [keys[0]] * 4

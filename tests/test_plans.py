@@ -13,13 +13,24 @@ from hubpulse.sinks.tables import append_enforced, read_stored
 PURE = sorted(n for n in reference_sql() if hasattr(jobs, n))
 
 
+# Jobs that store their table are tested by the plan of what they store.
+MODELS = {name: getattr(model, name) for name in (
+    "dim_actor", "dim_event_type", "fact_events", "fact_repo_daily_metrics", "fact_language_trends")}
+
+
+def _rows(spark, name, folder):
+    if name in MODELS:
+        return MODELS[name](spark.read.parquet(f"{folder}/refined_events.parquet"))
+    return getattr(jobs, name)(spark, folder)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", PURE)
 def test_no_python_udfs(spark, data_root, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    plan = _plan(_rows(spark, name, f"{data_root}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan, name
 
@@ -55,7 +66,7 @@ def test_first_arrival_limits_before_shuffle(spark, data_root):
 @pytest.mark.parametrize("name", PURE)
 def test_no_window_without_partition_key(spark, data_root, name):
     import re
-    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    plan = _plan(_rows(spark, name, f"{data_root}/sf0.001"))
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             assert not re.search(r"\], \[\], \[", line), (name, line)
@@ -63,7 +74,7 @@ def test_no_window_without_partition_key(spark, data_root, name):
 
 @pytest.mark.parametrize("name", ["repo_latest_state", "fact_language_trends", "topic_trends"])
 def test_payload_is_gone_before_sorting(spark, data_root, name):
-    lines = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001")).splitlines()
+    lines = _plan(_rows(spark, name, f"{data_root}/sf0.001")).splitlines()
     for line, below in zip(lines, lines[1:]):
         if " Sort [" in line:
             assert "payload" not in line and "FileScan" not in below and "ColumnarToRow" not in below

@@ -8,8 +8,8 @@ word's share of its class comes from the full counts:
     P(word | state) = P(symbol | state) * (count + 1) / (class total + class words + 1)
 
 Training: Baum-Welch.  Each task runs the scaled forward and backward
-recursions over windows of its documents and adds up expected counts; Spark
-sums those per symbol.  Scoring: the scaled forward recursion over the whole
+recursions over its whole documents and adds up expected counts; Spark sums
+those per symbol.  Scoring: the scaled forward recursion over the whole
 text gives its exact likelihood.
 """
 
@@ -33,8 +33,10 @@ OWN_SYMBOLS = 3000
 CLASSES = 1000
 # Frequent words whose counts every task holds; the bound on their length bounds that table's size.
 FREQUENT, LONGEST = 50_000, 64
-# Training windows, and how many of them are worked on at once.
-WINDOW, BLOCK = 128, 4096
+# Bins per doubling of a word's count, from which the frequent words are told.
+BINS = 16
+# Training works on texts side by side: so many at most, with so many tokens in all, a segment of steps at a time.
+TEXTS, TOKENS, SEGMENT = 4096, 2**22, 128
 END = b""  # cannot be a word
 
 
@@ -100,10 +102,17 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     sizes = np.ones(CLASSES)
     for row in counts.groupBy(group.cast("int").alias("c")).agg((F.sum("n") + F.count("*")).alias("n")).collect():
         sizes[row.c] += row.n
-    top = (
-        counts.where(F.length("word") <= LONGEST).orderBy(F.desc(F.col("word") == F.lit(END)), F.desc("n"), "word")
-        .limit(FREQUENT).collect()
-    )
+    # How often counts occur tells from which count on words are frequent, so only those are collected.
+    short = counts.where(F.length("word") <= LONGEST)
+    group = F.floor(F.log2("n") * BINS).cast("int")
+    least, taken = None, 0
+    for row in sorted(short.groupBy(group.alias("group")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        taken += row.words
+        if taken > FREQUENT:
+            break
+        least = row.group
+    chosen = (F.col("word") == F.lit(END)) | (group >= least if least is not None else F.lit(False))
+    top = sorted(short.where(chosen).collect(), key=lambda r: (bytes(r.word) != END, -r.n, bytes(r.word)))
     words, numbers = [bytes(r.word) for r in top], np.array([r.n for r in top], np.float64)
     for word, n in zip(words[:OWN_SYMBOLS], numbers):
         sizes[ending(word)] -= n + 1
@@ -126,27 +135,57 @@ def first_guess(symbols: int, seed: int = 7) -> Model:
     return Model(np.full(STATES, 1 / STATES), move / move.sum(1, keepdims=True), emit)
 
 
-def expected_counts(model: Model, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over windows (time, window) of symbols."""
-    steps, many = windows.shape
-    emit, move = model.emit.T.astype(np.float32), model.move.astype(np.float32)
-    seen, forward = np.empty((steps, STATES, many), np.float32), np.empty((steps, STATES, many), np.float32)
-    now = np.repeat(model.start.astype(np.float32)[:, None], many, 1)
+def _forward(model: Model, symbols: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled emissions and states (step, state, text) of a segment that follows the states ``before``."""
+    steps, many = symbols.shape
+    emit, move = model.emit.T.astype(np.float32), model.move.T.astype(np.float32)
+    seen, states = np.empty((steps, STATES, many), np.float32), np.empty((steps, STATES, many), np.float32)
+    now = before
     for t in range(steps):
-        np.take(emit, windows[t], 1, seen[t])
-        now = (move.T @ now if t else now) * seen[t]
+        np.take(emit, symbols[t], 1, seen[t])
+        now = (np.repeat(model.start.astype(np.float32)[:, None], many, 1) if now is None else move @ now) * seen[t]
         scale = 1 / now.sum(0)
         seen[t] *= scale
-        now = np.multiply(now, scale, forward[t])
-    moves, back, real = np.zeros((STATES, STATES)), np.ones((STATES, many), np.float32), windows < len(model.emit) - 1
-    for t in range(steps - 1, 0, -1):
-        ahead = seen[t] * back
-        moves += forward[t - 1] @ (ahead * real[t]).T
-        back = move @ ahead
-        forward[t - 1] *= back  # from here on: how likely each state is, given the whole window
-    flat, size = windows.ravel(), len(model.emit)
-    emits = np.stack([np.bincount(flat, forward[:, k].ravel(), size) for k in range(STATES)], 1)
-    return forward[0].sum(1), moves * model.move, emits
+        now = np.multiply(now, scale, states[t])
+    return seen, states
+
+
+def expected_counts(model: Model, symbols: np.ndarray, segment: int = SEGMENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions over whole texts, given as symbols (step, text) with padding at their ends.
+
+    The first pass keeps the states at the borders of segments alone; each
+    segment is then run again on the way back.  So memory hardly grows with
+    the length of a text.
+    """
+    starts, borders = range(0, len(symbols), segment), [None]
+    for at in starts[:-1]:
+        borders.append(_forward(model, symbols[at : at + segment], borders[-1])[1][-1].copy())
+    move, size = model.move.astype(np.float32), len(model.emit)
+    moves, emits, back = np.zeros((STATES, STATES)), np.zeros((size, STATES)), np.ones((STATES, symbols.shape[1]), np.float32)
+    for at, border in zip(reversed(starts), reversed(borders)):
+        part = symbols[at : at + segment]
+        seen, states = _forward(model, part, border)
+        for t in range(len(part) - 1, -1, -1):
+            ahead, before = seen[t] * back, states[t - 1] if t else border
+            states[t] *= back  # from here on: how likely each state is, given the whole text
+            if before is not None:
+                moves += before @ (ahead * (part[t] < size - 1)).T
+                back = move @ ahead
+        flat = part.ravel()
+        emits += np.stack([np.bincount(flat, states[:, k].ravel(), size) for k in range(STATES)], 1)
+    return states[0].sum(1), moves * model.move, emits
+
+
+def side_by_side(texts: list[np.ndarray], padding: int) -> Iterator[np.ndarray]:
+    """Texts of similar length as columns of symbols (step, text), padded at their ends."""
+    texts = sorted((t for t in texts if len(t)), key=len, reverse=True)
+    while texts:
+        many = min(TEXTS, max(1, TOKENS // len(texts[0])))
+        block = np.full((len(texts[0]), len(texts[:many])), padding, np.int16)
+        for column, text in enumerate(texts[:many]):
+            block[: len(text), column] = text
+        yield block
+        texts = texts[many:]
 
 
 def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -179,13 +218,8 @@ def train(encoded: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
             # Rows: one per symbol, padding, one per state moved from, and the starts.
             sums = np.zeros((symbols + 1 + STATES + 1, STATES))
             for frame in frames:
-                cut = []
-                for data in frame["symbols"]:
-                    line = np.frombuffer(data, np.int16)
-                    cut.append(np.pad(line, (0, -len(line) % WINDOW), constant_values=symbols).reshape(-1, WINDOW))
-                windows = np.concatenate(cut) if cut else np.empty((0, WINDOW), np.int16)
-                for i in range(0, len(windows), BLOCK):
-                    start, moves, emits = expected_counts(now, windows[i : i + BLOCK].T)
+                for block in side_by_side([np.frombuffer(data, np.int16) for data in frame["symbols"]], symbols):
+                    start, moves, emits = expected_counts(now, block)
                     sums += np.vstack([emits, moves, start])
             used = np.nonzero(sums.any(1))[0]
             yield pd.DataFrame(sums[used], columns=names).assign(row=used)

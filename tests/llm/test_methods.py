@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hubpulse.llm import factorisation, hmm, host_reputation, line_windows, personal_data, pieces, quality_rules, simhash, templates
@@ -75,6 +76,36 @@ def test_forward_recursion_equals_the_sum_over_paths():
     assert np.allclose(hmm.log_likelihoods(model, [text, text[:1]])[0], np.log(total))
 
 
+@pytest.mark.parametrize("segment", [1, 2, 3, 128])
+def test_expected_counts_equal_all_paths_across_segments(segment):
+    """Sums over every path of states, for texts that cross the borders of segments."""
+    model, texts = hmm.first_guess(4), [np.array(t, np.int16) for t in ([0, 3, 1, 2, 0], [2, 2], [1])]
+    starts, moves, emits = np.zeros(hmm.STATES), np.zeros((hmm.STATES, hmm.STATES)), np.zeros((5, hmm.STATES))
+    for text in texts:
+        paths = np.array(list(product(range(hmm.STATES), repeat=len(text))))
+        p = model.start[paths[:, 0]] * model.emit[text[0], paths[:, 0]]
+        for t in range(1, len(text)):
+            p = p * model.move[paths[:, t - 1], paths[:, t]] * model.emit[text[t], paths[:, t]]
+        p /= p.sum()
+        np.add.at(starts, paths[:, 0], p)
+        for t in range(len(text)):
+            np.add.at(emits, (text[t], paths[:, t]), p)
+            if t:
+                np.add.at(moves, (paths[:, t - 1], paths[:, t]), p)
+    (block,) = hmm.side_by_side(texts[::-1], 4)
+    got = hmm.expected_counts(model, block, segment)
+    assert np.allclose(got[0], starts, atol=1e-4) and np.allclose(got[1], moves, atol=1e-4)
+    assert np.allclose(got[2][:-1], emits[:-1], atol=1e-4)
+
+
+def test_only_frequent_words_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "FREQUENT", 10)
+    rows = [(hmm.END, 3)] + [(b"w%d" % i, 1000 - i) for i in range(6)] + [(b"rare%d" % i, 1) for i in range(500)]
+    words = hmm.vocabulary(spark.createDataFrame([(bytearray(w), n) for w, n in rows], "word binary, n long"))
+    assert list(words.place) == [hmm.END, *(b"w%d" % i for i in range(6))]
+    assert (words.distinct, words.total) == (len(rows), sum(n for _, n in rows))
+
+
 def test_language_model_beats_word_frequencies_on_unseen_texts(spark):
     draw = random.Random(1)
     tongues = ["red green blue black white".split(), "one two three four five".split()]

@@ -11,6 +11,8 @@ from hubpulse.sinks.tables import check_unique
 ITEM_KINDS = {model.PULL_REQUEST: "pull_request", model.ISSUE: "issue"}
 # A busy repository's events meet its versions in this many separate groups.
 SPLITS = 16
+# Closing times are counted per ten minutes before any are ranked, in microseconds.
+MEDIAN_SPAN = 600_000_000
 
 
 def time_to_close(events: DataFrame) -> DataFrame:
@@ -42,24 +44,28 @@ def time_to_close(events: DataFrame) -> DataFrame:
     )
 
 
-def _medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Count ``n`` and exact ``median`` per group.
+def _medians(rows: DataFrame, keys: list[str], value: str, span: int = MEDIAN_SPAN) -> DataFrame:
+    """Count ``n`` and exact ``median`` of whole numbers per group.
 
-    Equal values are counted first and the rest is found by running totals,
-    so no group has to fit in memory.
+    Values are first counted per range of ``span``.  That tells which range
+    holds the median, or which two, and only values in there are ranked.  So a
+    group with most of all rows is not sorted in one task.
     """
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    same = rows.groupBy(*keys, value).agg(F.count("*").alias("same")).withColumn("range", F.floor(F.col(value) / span))
     group = Window.partitionBy(*keys)
-    n, upto = F.col("n"), F.col("upto")
-    ranked = (
-        rows.groupBy(*keys, value).agg(F.count("*").alias("same"))
-        .withColumn("upto", F.sum("same").over(group.orderBy(value))).withColumn("n", F.sum("same").over(group))
+    holding = (
+        same.groupBy(*keys, "range").agg(F.sum("same").alias("inside"))
+        .withColumns({"n": F.sum("inside").over(group), "before": F.sum("inside").over(group.orderBy("range")) - F.col("inside")})
+        .where((F.col("before") < high) & (F.col("before") + F.col("inside") >= low))
     )
+    within = Window.partitionBy(*keys, "range").orderBy(value)
+    ranked = same.join(holding, [*keys, "range"]).withColumn("upto", F.col("before") + F.sum("same").over(within))
 
     def at(place: F.Column) -> F.Column:
-        return F.max(F.when((upto >= place) & (upto - F.col("same") < place), F.col(value)))
+        return F.max(F.when((F.col("upto") >= place) & (F.col("upto") - F.col("same") < place), F.col(value)))
 
-    return ranked.groupBy(*keys, "n").agg(
-        ((at(F.floor((n + 1) / 2)) + at(F.floor(n / 2) + 1)) / 2).alias("median"))
+    return ranked.groupBy(*keys, "n").agg(((at(low) + at(high)) / 2).alias("median"))
 
 
 def stargazer_conversion(events: DataFrame, actors: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Community reports and the quarantine audit on small made-up rows."""
 
 import datetime as dt
+import random
+from statistics import median
 
 import pytest
 
@@ -23,6 +25,16 @@ def test_median_takes_the_middle_two_and_reopening_changes_nothing(spark):
     assert [tuple(r) for r in community.time_to_close(events).collect()] == [(7, "pull_request", 3, 2, 3.5)]
 
 
+@pytest.mark.parametrize("span", [1, 7, 1000])
+def test_medians_equal_the_sorted_middle(spark, span):
+    """Random groups with ties and gaps, whatever the ranges they are counted in."""
+    draw = random.Random(span)
+    groups = {g: [draw.choice([3, 3, draw.randint(0, 60), draw.randint(500, 900)]) for _ in range(draw.randint(1, 25))] for g in range(40)}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g long, v long")
+    got = {r.g: (r.n, r.median) for r in community._medians(rows, ["g"], "v", span).collect()}
+    assert got == {g: (len(values), median(values)) for g, values in groups.items()}
+
+
 def test_repeated_version_keys_are_refused(spark, data_root):
     versions = spark.read.parquet(f"{data_root}/sf0.001/repo_versions.parquet")
     events = spark.read.parquet(f"{data_root}/sf0.001/refined_events.parquet")

@@ -63,7 +63,8 @@ def drop_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
                        document_key(docs["doc_id"], docs["text"]).alias("doc"))
     text = F.col("row.text")
-    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeated", i))
+    left = bind(F.split(text, "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated"), lambda i: F.get(lines, i)))
     cut = rows.join(repeated_lines(docs, length), "doc", "left").select(
         "row", F.when(F.col("repeated").isNull(), text).otherwise(F.array_join(left, "\n")).alias("cut"))
     return cut.select(*(F.col("cut").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c)

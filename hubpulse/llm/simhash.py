@@ -7,13 +7,15 @@ Candidates come from the pigeonring principle.  Cut 64 bits into a ring of m
 segments: if two fingerprints differ in at most t bits, some chain of
 neighbouring segments starts where every prefix of l segments differs in at
 most l * t / m bits.  With m = 3t + 1 the first three segments of that chain
-must be equal, which makes them a join key; the longer prefixes then prune
-pairs before the full Hamming check.
+must be equal, which makes them a join key, and the fourth may differ in one
+bit, which splits the keys that very many fingerprints share.  The longer
+prefixes then prune pairs before the full Hamming check.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -26,7 +28,7 @@ from hubpulse.llm.words import document_key
 from hubpulse.session import checkpoint_root
 
 HASH_SEED = 42
-# Buckets with more fingerprints than this are linked through shared neighbours, not in pairs.
+# Buckets with more fingerprints than this are split, not paired.
 CROWDED = 32
 EXACT_SEGMENTS = 3
 
@@ -84,44 +86,71 @@ def _within_budgets(difference: Column, distance: int, start: int) -> Column:
     return ok
 
 
+def _keys(distance: int, start: int, length: int) -> list[int]:
+    """Bit masks under which two fingerprints agree if their chain from ``start`` keeps to its budgets.
+
+    Three segments must be equal.  With the fourth, one bit may differ: each
+    mask leaves out another of its bits.
+    """
+    whole = _chain(distance, start, length) & (2**64 - 1)
+    if length == EXACT_SEGMENTS:
+        return [_signed(whole)]
+    last = whole & ~_chain(distance, start, EXACT_SEGMENTS)
+    return [_signed(whole & ~(1 << b)) for b in range(64) if last >> b & 1]
+
+
+def _buckets(rows: DataFrame, distance: int, length: int) -> DataFrame:
+    """(start, fingerprint) rows with the ``bucket`` of each of their keys and its ``size``, if others share it."""
+    found = F.lit(None)
+    for start in range(EXACT_SEGMENTS * distance + 1):
+        keys = [F.struct(F.lit(i).alias("key"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
+                for i, mask in enumerate(_keys(distance, start, length))]
+        found = F.when(F.col("start") == start, F.array(*keys)).otherwise(found)
+    keyed = rows.select("start", "fingerprint", F.explode(found).alias("bucket"))
+    sizes = keyed.groupBy("start", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return keyed.join(sizes, ["start", "bucket"])
+
+
 def close_pairs(marks: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all within ``distance`` bits.
 
-    Small buckets give their pairs.  A crowded bucket gives none: two of its
-    fingerprints within an even ``distance`` have a common neighbour half way,
-    so each is listed under all its neighbours, and those listed under the
-    same one are linked in a row.  Such a list cannot outgrow the number of
-    neighbours, however many near copies there are.
+    Buckets of equal chain starts give their pairs if they are small; crowded
+    ones are split by the chain's next segment first.  What is crowded even
+    then are masses of near copies, which give no pairs: two of them within an
+    even ``distance`` have a common neighbour half way, so each is listed
+    under all its neighbours, and those listed under the same one are linked
+    in a row.  Such a list cannot outgrow the number of neighbours.
     """
     if distance < 0 or distance % 2:
         raise ValueError("the bit distance must be an even number")
+    checkpoint_root(marks.sparkSession)
     count = EXACT_SEGMENTS * distance + 1
-    keys = [F.struct(F.lit(i).alias("start"), F.col("fingerprint").bitwiseAND(F.lit(
-        _chain(distance, i, EXACT_SEGMENTS))).alias("bits")) for i in range(count)]
-    keyed = marks.select(F.inline(F.array(*keys)), "fingerprint")
-    sizes = keyed.groupBy("start", "bits").agg(F.count("*").alias("size")).where("size > 1")
-    shared = keyed.join(sizes, ["start", "bits"])
-
-    small = shared.where(F.col("size") <= CROWDED).groupBy("start", "bits").agg(
-        F.collect_list("fingerprint").alias("members"))
-    pairs = (
-        small.select("start", "members", F.explode("members").alias("a"))
-        .select("start", "a", F.explode("members").alias("b")).where("a < b")
-    )
     difference = F.col("a").bitwiseXOR(F.col("b"))
     near = F.lit(False)
     for i in range(count):
         near = near | ((F.col("start") == i) & _within_budgets(difference, distance, i))
 
+    rows = marks.select(F.explode(F.array(*map(F.lit, range(count)))).alias("start"), "fingerprint")
+    links = []
+    for length in (EXACT_SEGMENTS, EXACT_SEGMENTS + 1)[: count]:
+        shared = _buckets(rows, distance, length)
+        small = shared.where(F.col("size") <= CROWDED).groupBy("start", "bucket").agg(
+            F.collect_list("fingerprint").alias("members"))
+        pairs = (
+            small.select("start", "members", F.explode("members").alias("a"))
+            .select("start", "a", F.explode("members").alias("b")).where("a < b")
+        )
+        links.append(pairs.where(near).select("a", "b"))
+        rows = shared.where(F.col("size") > CROWDED).select("start", "fingerprint").distinct().checkpoint()
+
     flips = [_signed(sum(1 << b for b in bits)) for n in range(distance // 2 + 1) for bits in combinations(range(64), n)]
-    crowded = shared.where(F.col("size") > CROWDED).select("fingerprint").distinct()
-    around = crowded.select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
+    around = rows.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
     lists = (
         around.groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("centre"))
         .agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1)
     )
-    rows = lists.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).where("a < b")
-    return pairs.where(near).select("a", "b").unionByName(rows).distinct()
+    links.append(lists.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).where("a < b"))
+    return reduce(DataFrame.unionByName, links).distinct()
 
 
 def near_duplicates(docs: DataFrame, length: int = 3, distance: int = 2) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A host's share of good pages is shrunk towards its registered domain's, that
 towards its suffix's, and that towards the share of all pages (beta-binomial
-priors).  How strongly is estimated from how much hosts differ.  A page is
-allowed if the lower posterior bound of its host's share is high enough.
+priors).  Each prior leaves out what the level below it counts already, so no
+page weighs twice.  How strongly is estimated from how much hosts differ.  A
+page is allowed if the lower posterior bound of its host's share is high enough.
 """
 
 from __future__ import annotations
@@ -105,13 +106,15 @@ def reputation(pages: DataFrame) -> DataFrame:
     hosts = _placed(counts)
     mean, strength = _strength(counts)
 
-    def shrunk(level: str, prior: Column) -> Column:
-        return (F.col(f"{level}_k") + strength * prior) / (F.col(f"{level}_n") + strength)
+    def shrunk(level: str, below: str, prior: Column) -> Column:
+        """The share at ``level`` without the pages counted ``below`` it."""
+        good, pages = (F.col(f"{level}_{x}") - F.col(f"{below}{x}") for x in "kn")
+        return (good + strength * prior) / (pages + strength)
 
     def totals(level: str) -> DataFrame:
         return hosts.groupBy(level).agg(F.sum("k").alias(f"{level}_k"), F.sum("n").alias(f"{level}_n"))
 
-    domain_share = shrunk("domain", shrunk("suffix", F.lit(mean)))
+    domain_share = shrunk("domain", "", shrunk("suffix", "domain_", F.lit(mean)))
     placed = hosts.join(totals("suffix"), "suffix").join(totals("domain"), "domain")
     share = (F.col("k") + strength * domain_share) / (F.col("n") + strength)
     error = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + strength + 1))

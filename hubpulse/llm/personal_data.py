@@ -1,7 +1,7 @@
 """Personal data in text, found by weak supervision.
 
-Patterns propose spans.  Three labelers vote on each: its strict form, lists
-of known parts (the gazetteer) and the words before it.  Expectation
+Patterns propose spans.  Three labelers vote on each: its exact form, lists of
+known parts (the gazetteer) and the words before it.  Expectation
 maximisation estimates how reliable the labelers are from how often they
 agree, without any labelled text; its verdicts train a classifier on the
 span's own features, which decides on the loosely matched spans.  Strictly
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hubpulse.llm.words import bind
+from hubpulse.llm.words import bind, running_total
 from hubpulse.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -43,56 +43,59 @@ class Source:
     pattern: str
     needs: str  # a cheaper pattern that every text with a match has
     valid: Test
+    form: Test  # the vote on how it is written
     known: Test  # the gazetteer's vote
     context: str  # words that stand before a real one
-    strict: bool = True
+    strict: bool = True  # of the base kinds: always stays
 
 
 _LOCAL = "A-Za-z0-9._%+-"
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _DOMAIN_END = r"(?i)\W(com|org|net|edu|gov|io|info|de|fr|es|uk|eu)[\])]?$"
+_SECRET = "A-Za-z0-9+/_-"
+ANY: Test = lambda value, digits: F.lit(True)
 SOURCES = (
     Source("email", rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
-           lambda value, digits: F.lit(True), _matches(_DOMAIN_END), "mail|contact|write|at"),
+           ANY, _matches(r"^[A-Za-z0-9].*\.[A-Za-z]{2,}$"), _matches(_DOMAIN_END), "mail|contact|write|at"),
     Source("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]",
-           _matches(rf"^{_BYTE}(\.{_BYTE}){{3}}$"), _matches(r"^(?!0|127|255)"), "ip|host|address|server|from"),
+           _matches(rf"^{_BYTE}(\.{_BYTE}){{3}}$"), _matches(r"^(?!.*\b0[0-9])"), _matches(r"^(?!0|127|255)"),
+           "ip|host|address|server|from"),
     # Shorter runs of digits are never cards, so they need not become matches.
     Source("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", "[0-9](?:[ -]?[0-9]){15}",
            lambda value, digits: F.char_length(digits).between(16, 19) & F.call_function("luhn_check", digits),
-           _digits("^(4|5[1-5]|2[2-7]|6)"), "card|visa|credit|pay|number"),
+           _matches(r"^[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"), _digits("^(4|5[1-5]|2[2-7]|6)"),
+           "card|visa|credit|pay|number"),
     Source("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
-           lambda value, digits: F.char_length(digits).between(8, 15),
+           lambda value, digits: F.char_length(digits).between(8, 15), _matches(r"^(?!.*[.-][ .-])"),
            _digits("^(1|3[0-9]|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])"), "phone|call|tel|mobile|fax"),
     Source("email", rf"(?i)(?<![{_LOCAL}])[{_LOCAL}]++ ?[\[(]at[\])] ?[a-z0-9-]++(?: ?(?:[\[(]dot[\])]|\.) ?[a-z0-9-]++)++",
-           r"(?i)[\[(]at[\])]", lambda value, digits: F.lit(True), _matches(_DOMAIN_END), "mail|contact|write", False),
+           r"(?i)[\[(]at[\])]", ANY, _matches(r"(?i)[\[(]dot[\])] ?[a-z]{2,}$"), _matches(_DOMAIN_END),
+           "mail|contact|write", False),
     Source("phone", r"(?<![0-9+] ?|\+[0-9]{1,3}[ .-]{1,2})(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-           "[0-9]{3}[ .-][0-9]{4}", lambda value, digits: F.lit(True), _digits("^[2-9]"), "phone|call|tel|mobile|fax", False),
+           "[0-9]{3}[ .-][0-9]{4}", ANY, _matches(r"^\(|([ .-])[0-9]{3}\1"), _digits("^[2-9]"), "phone|call|tel|mobile|fax", False),
     Source("name", r"(?<!\p{L})(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
-           r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? \p{Lu}", lambda value, digits: F.lit(True),
+           r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? \p{Lu}", ANY, _matches(r" .* "),
            _matches(r"^(Mr|Mrs|Ms|Dr|Prof)\.? "), "dear|by|with|from|named", False),
+    # Access tokens and keys.  Long words and paths have the same characters; the votes tell them apart.
+    Source("secret", rf"(?<![{_SECRET}])[{_SECRET}]{{20,}}+", rf"(?<![{_SECRET}])[{_SECRET}]{{20}}", ANY,
+           _matches("^(?=.*[0-9])(?=.*[A-Za-z])(?!.*[A-Za-z]{12})"),
+           _matches("^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(?:sk|pk|ghp|xox[abp]|AKIA)[A-Za-z0-9_-]+)$"),
+           "token|key|secret|password|passwd|credentials?|auth", False),
 )
 # Characters before a span in which its context may stand.
 BEFORE = 40
-SPAN = "struct<source:int,start:int,end:int,known:boolean,context:boolean,opens:boolean,long:boolean>"
-VOTES = ("strict", "known", "context")
-FEATURES = ("source", "opens", "long", "context")
+SPAN = "struct<source:int,start:int,end:int,form:boolean,known:boolean,context:boolean,mixed:boolean,long:boolean>"
+VOTES = ("form", "known", "context")
+FEATURES = ("source", "mixed", "long", "context")
 
 
 def _spans(text: Column, number: int, source: Source) -> Column:
     """All valid matches of a source, with their places in code points (the end is exclusive)."""
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-
     def located(gaps: Column, values: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.char_length(F.get(gaps, i))
-            end = start + F.char_length(F.get(values, i))
-            span = F.struct(start.alias("start"), end.alias("end"), F.get(values, i).alias("value"),
-                            F.right(F.get(gaps, i), F.lit(BEFORE)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-        return F.when(F.size(values) > 0, F.aggregate(
-            F.sequence(F.lit(0), F.size(values) - 1), F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-            step, lambda done: done["spans"])).otherwise(empty)
+        lengths = F.transform(values, lambda value, i: F.char_length(F.get(gaps, i)) + F.char_length(value))
+        return bind(running_total(lengths), lambda ends: F.transform(values, lambda value, i: F.struct(
+            (F.get(ends, i) - F.char_length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"),
+            F.right(F.get(gaps, i), F.lit(BEFORE)).alias("before"))))
 
     def digits(span: Column) -> Column:
         return F.regexp_replace(span["value"], "[^0-9]", "")
@@ -100,9 +103,9 @@ def _spans(text: Column, number: int, source: Source) -> Column:
     def described(s: Column) -> Column:
         return F.struct(
             F.lit(number).alias("source"), s["start"].alias("start"), s["end"].alias("end"),
-            source.known(s["value"], digits(s)).alias("known"),
+            source.form(s["value"], digits(s)).alias("form"), source.known(s["value"], digits(s)).alias("known"),
             s["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{source.context})(?!\p{{L}})").alias("context"),
-            (s["before"] == "").alias("opens"), (F.char_length(s["value"]) > 16).alias("long"))
+            (s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")).alias("mixed"), (F.char_length(s["value"]) > 16).alias("long"))
 
     found = bind(F.split(text, source.pattern, -1), lambda gaps: bind(
         F.regexp_extract_all(text, F.lit(source.pattern), F.lit(0)), lambda values: located(gaps, values)))
@@ -142,18 +145,18 @@ def accepted(cells: list[tuple[tuple, tuple, int]]) -> set[tuple]:
     for said, _, n in cells:
         votes[said] += n
     belief = reliabilities(votes)
-    seen = defaultdict(lambda: [1.0, 1.0])  # real and false spans, per feature value and in all
-    for said, features, n in cells:
-        for key in [None, *enumerate(features)]:
+    seen = defaultdict(lambda: [1.0, 1.0])  # real and false spans, per source and per feature value within it
+    for said, (source, *features), n in cells:
+        for key in [source, *((source, f) for f in enumerate(features))]:
             seen[key][0] += n * belief[said]
             seen[key][1] += n * (1 - belief[said])
-    real, false = seen[None]
 
-    def odds(features: tuple) -> float:
+    def odds(source: int, *features: bool) -> float:
+        real, false = seen[source]
         return math.log(real / false) + sum(
-            math.log(seen[key][0] / real) - math.log(seen[key][1] / false) for key in enumerate(features))
+            math.log(seen[source, f][0] / real) - math.log(seen[source, f][1] / false) for f in enumerate(features))
 
-    return {features for _, features, _ in cells if odds(features) > 0}
+    return {features for _, features, _ in cells if odds(*features) > 0}
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -170,7 +173,7 @@ def find(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", every.alias("found")).checkpoint()
 
     strict = [i for i, s in enumerate(SOURCES) if s.strict]
-    spans = found.select(F.inline("found")).withColumn("strict", F.col("source").isin(strict))
+    spans = found.select(F.inline("found"))
     names = list(dict.fromkeys(VOTES + FEATURES))
     cells = [(tuple(r[v] for v in VOTES), tuple(r[f] for f in FEATURES), r["count"])
              for r in spans.groupBy(*names).count().collect()]

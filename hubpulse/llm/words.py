@@ -45,6 +45,25 @@ def windows(items: Column, length: int, body: Callable[[Column], Column]) -> Col
     )
 
 
+def running_total(values: Column) -> Column:
+    """For each whole number of an array, the sum up to and including it.
+
+    Adding to an array copies it, so the sums are taken in blocks of 256;
+    arrays of a million numbers still take about linear time.
+    """
+    def sums(block: Column, start: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(
+            block, F.struct(start.alias("at"), none.alias("sums")),
+            lambda done, n: F.struct((done["at"] + n).alias("at"), F.concat(done["sums"], F.array(done["at"] + n)).alias("sums")),
+            lambda done: done["sums"])
+
+    blocks = F.transform(F.sequence(F.lit(0), F.shiftright(F.size(values), 8)), lambda b: F.slice(values, b * 256 + 1, 256))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
+    return bind(sums(totals, F.lit(0)), lambda ends: F.flatten(
+        F.transform(blocks, lambda block, b: sums(block, F.coalesce(F.get(ends, b - 1), F.lit(0))))))
+
+
 def document_key(doc_id: Column, text: Column) -> Column:
     """Identity of a document row: its id with a hash of its text.
 

@@ -31,7 +31,7 @@ from hubpulse.schemas import (
 from hubpulse.session import checkpoint_root, use_utc
 from hubpulse.sinks import bucketed
 from hubpulse.sinks.tables import (
-    check_not_null, finish_rewrite, read_partitions, read_stored, replace_date_range, replace_partitions,
+    check_not_null, finish_rewrite, partition_files, read_partitions, read_stored, replace_date_range, replace_partitions,
     replace_table, rewrite_via_staging, stored_partitions, table_exists,
 )
 from hubpulse.streaming.bronze import ingest_archives
@@ -297,17 +297,30 @@ def refresh_touched_days(spark: SparkSession, stored: DataFrame, inserted: DataF
                        "event_date", touched)
 
 
-def cluster_facts(spark: SparkSession, fact_path: str, schema: T.StructType = FACT_REPO_DAILY) -> None:
-    """Rewrite a fact table (daily measures, or events with ``FACT_EVENTS``) compacted and clustered by day and repository.
+def cluster_facts(spark: SparkSession, fact_path: str, schema: T.StructType = FACT_REPO_DAILY) -> list[str]:
+    """Compact a fact table (daily measures, or events with ``FACT_EVENTS``) and cluster it by day and repository.
 
     Rows are range-partitioned on (event_date, repo_id) and sorted within
     files, so each file covers a narrow range of both and Parquet min/max
     statistics skip files for a repository or day.  The rows do not change.
+
+    The names of the files written are kept beside the table.  Days that still
+    have exactly these files are laid out well and stay as they are, so a
+    nightly run rewrites only what was loaded since.  Returns the days rewritten.
     """
     finish_rewrite(spark, fact_path)
-    facts = read_stored(spark, fact_path, schema)
-    rewrite_via_staging(spark, facts, fact_path, schema, partition_by=["event_date"],
-                        sort_by=["event_date", "repo_id"], range_by=["event_date", "repo_id"])
+    parent, _, name = fact_path.rstrip("/").rpartition("/")
+    known = f"{parent}/_clustered/{name}"
+    done = {tuple(r) for r in spark.read.parquet(known).collect()} if table_exists(spark, f"{known}/_SUCCESS") else set()
+    files = partition_files(spark, fact_path, "event_date")
+    days = sorted({day for day, _ in files ^ done} & {day for day, _ in files})
+    if days:
+        facts = read_partitions(spark, fact_path, schema, "event_date", days)
+        rewrite_via_staging(spark, facts, fact_path, schema, partition_by=["event_date"],
+                            sort_by=["event_date", "repo_id"], range_by=["event_date", "repo_id"], whole=False)
+        written = partition_files(spark, fact_path, "event_date")
+        spark.createDataFrame(sorted(written), "day string, file string").coalesce(1).write.mode("overwrite").parquet(known)
+    return days
 
 
 def with_retries(task: Callable[[], object], name: str, retries: int = 2,

@@ -204,6 +204,12 @@ def _file_names(spark: SparkSession, folder: str) -> set[str]:
     return {st.getPath().getName() for st in fs.listStatus(p)}
 
 
+def partition_files(spark: SparkSession, path: str, column: str) -> set[tuple[str, str]]:
+    """(partition value, file name) of a partitioned table's data files, from the folder listing alone."""
+    return {(value, name) for value in stored_partitions(spark, path, column)
+            for name in _file_names(spark, f"{path.rstrip('/')}/{column}={value}") if name.endswith(".parquet")}
+
+
 def replace_date_range(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                        date_col: str, start, end, sort_by: Sequence[str] = ()) -> None:
     """Replace one inclusive date range of a date-partitioned table."""
@@ -212,6 +218,10 @@ def replace_date_range(spark: SparkSession, df: DataFrame, path: str, schema: T.
     replace_partitions(spark, df, path, schema, date_col, days, sort_by)
 
 
+# Ends the name of staged contents that replace only the partitions they hold.
+_SOME = "-partitions"
+
+
 def _pending_root(path: str) -> str:
     """Where complete new contents of a table wait, beside the table and hidden from readers."""
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -227,7 +237,10 @@ def _take_over(spark: SparkSession, staged: str, path: str, schema: T.StructType
     rows = read_stored(spark, staged, schema) if schema else spark.read.parquet(staged)
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite")
+    if staged.endswith(_SOME):
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def _waiting(spark: SparkSession, path: str) -> list[str]:
@@ -261,9 +274,11 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
 
 def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                         partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-                        range_by: Sequence[str] = ()) -> None:
+                        range_by: Sequence[str] = (), whole: bool = True) -> None:
     """Replace a whole table with ``df``, which may read the table itself.
 
+    Unless ``whole``, only the partitions that ``df`` has rows for are replaced.
+
     The new content is written in full beside the table, and only then takes
     its place.  If that last step fails, the content stays and
     :func:`finish_rewrite` completes it, so the table's rows are never lost.
@@ -277,7 +292,7 @@ def rewrite_via_staging(spark: SparkSession, df: DataFrame, path: str, schema: T
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by)
     older = _waiting(spark, path)
-    staged = f"{_pending_root(path)}/{uuid.uuid4().hex}"
+    staged = f"{_pending_root(path)}/{uuid.uuid4().hex}{'' if whole else _SOME}"
     rows.write.partitionBy(*partition_by).parquet(staged)
     _settle(spark, older)
     _take_over(spark, staged, path, schema, sort_by)

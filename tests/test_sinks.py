@@ -183,3 +183,25 @@ def test_replacing_a_table_outlives_an_interrupted_rewrite(spark, scratch, monke
     tables.replace_table(spark, rows["last"], path, SCHEMA)
     tables.finish_rewrite(spark, path)
     assert [r.v for r in read_stored(spark, path, SCHEMA).collect()] == ["last"]
+
+
+def test_clustering_leaves_well_laid_days_alone(spark, scratch):
+    from hubpulse import pipeline
+    from hubpulse.schemas import FACT_REPO_DAILY, REPO_DAILY_MEASURES
+    from hubpulse.sinks.tables import partition_files
+    path = f"{scratch}/lake/facts"
+
+    def load(days, value):
+        rows = [(r, _d(d), 20260600 + d, *([value] * len(REPO_DAILY_MEASURES))) for d in days for r in range(20)]
+        append_enforced(spark, spark.createDataFrame(rows, FACT_REPO_DAILY).repartition(4), path, FACT_REPO_DAILY, ["event_date"])
+
+    load([1, 2, 3], 1)
+    assert pipeline.cluster_facts(spark, path) == [str(_d(d)) for d in (1, 2, 3)]
+    before = partition_files(spark, path, "event_date")
+    assert pipeline.cluster_facts(spark, path) == []
+    load([3, 4], 2)
+    assert pipeline.cluster_facts(spark, path) == [str(_d(3)), str(_d(4))]
+    after = partition_files(spark, path, "event_date")
+    assert {f for f in before if f[0] < str(_d(3))} == {f for f in after if f[0] < str(_d(3))}
+    got = sorted((r.event_date.day, r.stars) for r in read_stored(spark, path, FACT_REPO_DAILY).collect())
+    assert got == sorted([(d, v) for days, v in (([1, 2, 3], 1), ([3, 4], 2)) for d in days for _ in range(20)])

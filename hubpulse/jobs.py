@@ -307,6 +307,12 @@ def time_to_close(spark: SparkSession, folder: str) -> DataFrame:
     return community.time_to_close(_silver(spark, folder))
 
 
+def language_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people moved from one main programming language to another, month by month."""
+    ev = _silver(spark, folder)
+    return community.language_migration(ev, model.dim_actor(ev), model.repo_latest_state(ev))
+
+
 def stargazer_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Per repository, how many people who starred it contributed code afterwards."""
     ev = _silver(spark, folder)

@@ -405,6 +405,25 @@ SELECT repo_id, count(*) AS stargazers, count(*) FILTER (WHERE converted) AS con
 FROM flagged GROUP BY repo_id
 """
 
+LANGUAGE_MIGRATION_SQL = _with(_SILVER) + """
+, used AS (
+  SELECT e.actor_id, CAST(date_trunc('month', e.event_date) AS DATE) AS month, language, count(*) AS n
+  FROM ev e JOIN repo_lang USING (repo_id) JOIN repo_latest r USING (repo_id)
+  WHERE r.repo_name IS NOT NULL
+    AND e.actor_id IN (SELECT actor_id FROM actors WHERE NOT is_bot)
+  GROUP BY ALL
+),
+main AS (
+  SELECT * FROM used QUALIFY row_number() OVER (PARTITION BY actor_id, month ORDER BY n DESC, language) = 1
+),
+moves AS (
+  SELECT b.month, a.language AS from_language, b.language AS to_language, count(*) AS actors
+  FROM main a JOIN main b ON a.actor_id = b.actor_id AND b.month = a.month + INTERVAL 1 MONTH
+  GROUP BY ALL
+)
+SELECT *, actors / sum(actors) OVER (PARTITION BY month, from_language) AS share FROM moves
+"""
+
 REPO_VERSION_ACTIVITY_SQL = """
 WITH placed AS (
   SELECT e.*, v.repo_sk, v.repo_name AS version_name

@@ -1,4 +1,4 @@
-"""Community health: how items get closed, who stays after starring, what a rename changes."""
+"""Community health: how items get closed, who stays after starring, where people move, what a rename changes."""
 
 from __future__ import annotations
 
@@ -86,6 +86,35 @@ def stargazer_conversion(events: DataFrame, actors: DataFrame) -> DataFrame:
     )
 
 
+def language_migration(events: DataFrame, actors: DataFrame, repos: DataFrame) -> DataFrame:
+    """Per month and pair of languages: how many people moved between them since the month before.
+
+    A person's language of a month is the one most of their events are in, the
+    first by code point if several are.  ``repos`` labels events with their
+    repository's current language.  People count only in months that follow
+    directly on another; those who stay have the same language twice.
+    """
+    month = F.trunc("event_date", "month")
+    humans = actors.where(~F.col("is_bot")).select("actor_id")
+    labels = repos.where(F.col("language").isNotNull() & F.col("repo_name").isNotNull()).select("repo_id", "language")
+    # Counted before the joins: a busy repository is one row per person and month there.
+    active = events.where(F.col("actor_id").isNotNull()).groupBy("repo_id", "actor_id", month.alias("month")).agg(
+        F.count("*").alias("events"))
+    main = (
+        active.join(labels, "repo_id").join(humans, "actor_id")
+        .groupBy("actor_id", "month", "language").agg(F.sum("events").alias("events"))
+        .groupBy("actor_id", "month").agg(F.min(F.struct(-F.col("events"), "language"))["language"].alias("language"))
+    )
+    person = Window.partitionBy("actor_id").orderBy("month")
+    moves = (
+        main.withColumns({"from_language": F.lag("language").over(person), "from_month": F.lag("month").over(person)})
+        .where(F.col("from_month") == F.add_months("month", -1))
+        .groupBy("month", "from_language", F.col("language").alias("to_language")).agg(F.count("*").alias("actors"))
+    )
+    leaving = F.sum("actors").over(Window.partitionBy("month", "from_language"))
+    return moves.withColumn("share", F.col("actors") / leaving)
+
+
 def repo_version_activity(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Activity per repository version that was valid at each event's time.
 

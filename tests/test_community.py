@@ -35,6 +35,20 @@ def test_medians_equal_the_sorted_middle(spark, span):
     assert got == {g: (len(values), median(values)) for g, values in groups.items()}
 
 
+def test_people_move_between_their_main_languages(spark):
+    """A tie goes to the first name, a month's gap breaks the chain, and bots don't count."""
+    repos = spark.createDataFrame([(1, "o/a", "Go"), (2, "o/b", "Rust"), (3, "o/c", None), (4, None, "C")],
+                                  "repo_id long, repo_name string, language string")
+    months = {  # person: month and the repositories of its events
+        10: {5: [1, 1, 2], 6: [2], 7: [1, 2]}, 11: {5: [1], 6: [1, 3, 3, 4, 4]}, 12: {5: [2], 7: [1]}, 13: {5: [1], 6: [2]}, None: {5: [1], 6: [2]}}
+    events = spark.createDataFrame([(r, who, dt.date(2026, m, 1 + i)) for who, held in months.items() for m, rs in held.items()
+                                    for i, r in enumerate(rs)], "repo_id long, actor_id long, event_date date")
+    actors = spark.createDataFrame([(10, False), (11, False), (12, False), (13, True)], "actor_id long, is_bot boolean")
+    got = sorted(tuple(r) for r in community.language_migration(events, actors, repos).collect())
+    assert got == [(dt.date(2026, 6, 1), "Go", "Go", 1, 0.5), (dt.date(2026, 6, 1), "Go", "Rust", 1, 0.5),
+                   (dt.date(2026, 7, 1), "Rust", "Go", 1, 1.0)]
+
+
 def test_repeated_version_keys_are_refused(spark, data_root):
     versions = spark.read.parquet(f"{data_root}/sf0.001/repo_versions.parquet")
     events = spark.read.parquet(f"{data_root}/sf0.001/refined_events.parquet")

@@ -11,7 +11,7 @@ from hubpulse.schemas import BRONZE, QUARANTINE, SILVER
 from hubpulse.sinks.tables import read_stored
 from hubpulse.sources.archive import hour_file_names, read_archive_range
 from hubpulse.streaming.bronze import infer_envelope, ingest_archives, read_bronze
-from hubpulse.streaming.silver import refine_stream
+from hubpulse.streaming.silver import _bronze_schema, refine_stream
 
 AS_OF = "2026-07-13T00:00:00Z"
 
@@ -74,6 +74,24 @@ def test_schema_evolution_admits_new_fields(spark, scratch):
     assert got == {"1": None, "2": 2}
 
 
+def test_schema_evolution_admits_nested_fields(spark, scratch):
+    root, table, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    _write(root, "d/2026-07-01-0.json.gz", [_rec(1, labels=[{"name": "a"}])])
+    env = infer_envelope(spark, root, stored=_envelope(BRONZE))
+    ingest_archives(spark, root, table, ckpt, envelope=env)
+    _write(root, "d/2026-07-01-1.json.gz", [
+        _rec(2, labels=[{"name": "b", "size": 3}]) | {"repo": {"id": 9, "name": "o/r", "owner": {"kind": "team"}}}])
+    env2 = infer_envelope(spark, root, stored=env)
+    ingest_archives(spark, root, table, ckpt, envelope=env2)
+    got = {r.id: (r.repo.id, r.repo.owner and r.repo.owner.kind, r.labels[0].size) for r in read_bronze(spark, table, env2).collect()}
+    assert got == {"1": (1, None, None), "2": (9, "team", 3)}
+
+
+def test_schema_of_a_bronze_table_without_files(spark, scratch):
+    os.makedirs(f"{scratch}/empty")
+    assert _bronze_schema(spark, f"{scratch}/empty") == _bronze_schema(spark, f"{scratch}/absent") == BRONZE
+
+
 def _envelope(schema):
     from pyspark.sql import types as T
     return T.StructType([f for f in schema.fields if not f.name.startswith("_") and f.name != "source_file"])

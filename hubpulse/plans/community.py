@@ -124,28 +124,38 @@ def repo_version_activity(events: DataFrame, versions: DataFrame) -> DataFrame:
     """
     check_unique(versions, ["repo_sk"])
     split = F.pmod(F.xxhash64("created_at"), F.lit(SPLITS)).cast("int").alias("split")
-    moment = ["repo_id", "split", "created_at", "human"]
-    moments = (
-        events.select("repo_id", "created_at", split, "event_type",
-                      F.when(~F.col("is_bot"), F.col("actor_id")).alias("human"))
-        .groupBy(*moment)
-        .agg(F.count("*").alias("events"), F.count_if(F.col("event_type") == model.STAR).alias("stars"))
-    )
-    spans = versions.select(
-        "repo_id", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("split"),
-        F.struct("effective_from", "repo_sk", "repo_name").alias("version"), "effective_from", "effective_to")
-    valid = (F.col("effective_from") <= F.col("created_at")) & (
-        F.col("effective_to").isNull() | (F.col("created_at") < F.col("effective_to")))
-    same = (moments["repo_id"] == spans["repo_id"]) & (moments["split"] == spans["split"])
-    placed = (
-        moments.join(spans, same & valid, "left")
-        .groupBy(*(moments[c] for c in moment), "events", "stars").agg(F.max("version").alias("version"))
-    )
-    version = ["repo_id", F.col("version.repo_sk").alias("repo_sk"), F.col("version.repo_name").alias("repo_name")]
+    rows = events.select("repo_id", split, "created_at", (F.col("event_type") == model.STAR).alias("is_star"),
+                         F.when(~F.col("is_bot"), F.col("actor_id")).alias("human"))
+    spans = _version_spans(versions).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    # An event lies in one span at most, so the join repeats none and its rows can be counted as they come.
+    within = (F.col("since") <= F.col("created_at")) & (F.col("until").isNull() | (F.col("created_at") < F.col("until")))
+    same = (rows["repo_id"] == spans["repo_id"]) & (rows["split"] == spans["split"])
     # First per person, so that counting people needs no second copy of the rows.
-    people = placed.groupBy(*version, "human").agg(
-        F.sum("events").alias("events"), F.sum("stars").alias("stars"),
+    people = rows.join(spans, same & within, "left").groupBy(rows["repo_id"], "repo_sk", "repo_name", "human").agg(
+        F.count("*").alias("events"), F.count_if("is_star").alias("stars"),
         F.min("created_at").alias("first_event"), F.max("created_at").alias("last_event"))
     return people.groupBy("repo_id", "repo_sk", "repo_name").agg(
         F.sum("events").alias("events"), F.sum("stars").alias("stars"), F.count("human").alias("human_actors"),
         F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"))
+
+
+def _version_spans(versions: DataFrame) -> DataFrame:
+    """Spans of time, ``since`` to before ``until``, with the one version that counts in each.
+
+    Between two neighbouring starts or ends of a repository's versions, the
+    same versions are valid all the time.  So spans of a repository never
+    overlap, even if its versions do.
+    """
+    edges = (
+        versions.select("repo_id", F.explode(F.array("effective_from", "effective_to")).alias("since"))
+        .where(F.col("since").isNotNull())
+        .withColumn("until", F.lead("since").over(Window.partitionBy("repo_id").orderBy("since")))
+        .where(F.col("until").isNull() | (F.col("since") < F.col("until")))
+    )
+    valid = (F.col("effective_from") <= F.col("since")) & (
+        F.col("effective_to").isNull() | (F.col("since") < F.col("effective_to")))
+    return (
+        edges.join(versions, "repo_id").where(valid).groupBy("repo_id", "since", "until")
+        .agg(F.max(F.struct("effective_from", "repo_sk", "repo_name")).alias("version"))
+        .select("repo_id", "since", "until", "version.repo_sk", "version.repo_name")
+    )

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+import re
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
+from hubpulse import jobs
 from hubpulse.plans import audits, community
 from hubpulse.sinks.tables import SchemaMismatch
 
@@ -56,6 +59,34 @@ def test_repeated_version_keys_are_refused(spark, data_root):
         community.repo_version_activity(events, versions.unionAll(versions))
 
 
+def test_every_event_counts_for_the_version_that_holds_at_its_time(spark):
+    """Versions with gaps, overlaps, equal starts and no length at all, against a search through all of them."""
+    draw = random.Random(5)
+    versions = [(sk, sk % 6, f"o/{sk}", draw.randint(2, 20), draw.choice([None, draw.randint(2, 22)])) for sk in range(30)]
+    events = [(draw.choice([None, *range(8)]), draw.choice(["WatchEvent", "PushEvent"]), draw.choice([None, 1, 2, 3]),
+               draw.random() < 0.3, draw.randint(0, 23)) for _ in range(900)]
+    groups = {}
+    for repo, kind, actor, bot, hour in events:
+        valid = [(start, sk, name) for sk, of, name, start, end in versions if of == repo and start <= hour and (end is None or hour < end)]
+        groups.setdefault((repo, *(max(valid)[1:] if valid else (None, None))), []).append((kind, None if bot else actor, hour))
+    want = {key: (len(rows), sum(k == "WatchEvent" for k, _, _ in rows), len({a for _, a, _ in rows} - {None}),
+                  min(h for *_, h in rows), max(h for *_, h in rows)) for key, rows in groups.items()}
+    got = community.repo_version_activity(
+        spark.createDataFrame([(r, k, a, b, _at(h)) for r, k, a, b, h in events],
+                              "repo_id long, event_type string, actor_id long, is_bot boolean, created_at timestamp"),
+        spark.createDataFrame([(sk, r, n, _at(s), None if e is None else _at(e)) for sk, r, n, s, e in versions],
+                              "repo_sk long, repo_id long, repo_name string, effective_from timestamp, effective_to timestamp"))
+    rows = got.withColumns({c: F.hour(c) for c in ("first_event", "last_event")}).collect()
+    assert len(rows) == len(want) and {tuple(r[:3]): tuple(r[3:]) for r in rows} == want
+
+
+def test_version_activity_never_groups_by_time(spark, data_root):
+    """Such groups are about as many as the events, and a task holds its groups in memory."""
+    rows = jobs.repo_version_activity(spark, f"{data_root}/sf0.001")
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", rows._jdf.queryExecution().executedPlan().toString())
+    assert any("human" in k for k in keys) and not any("created_at" in k for k in keys)
+
+
 @pytest.mark.parametrize("stored, good", [("aab", True), ("ab", False), ("aaab", False), ("abb", False), ("aabc", False)])
 def test_quarantine_audit_sees_lost_and_doubled_rows(spark, stored, good):
     def table(raws):
